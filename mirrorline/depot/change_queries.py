@@ -17,6 +17,7 @@ from ..operators.monitoring import high_water_marks
 from ..plans.jobs import ReplicationSpec, stage_changes as _stage
 from ..sources.scans import change_range_scan as _range_scan, snapshot_scan as _snapshot
 from . import MAIN, PARCEL_KEYS, STOP_KEYS, catalog, parcel_bounds, tables
+from .sql_parts import BOUNDS, CONFORMED_PARCELS, PARCEL_COLUMNS, RANGE_AND_LATEST, conformed_columns
 
 HIGH_WATER_MARK_SQL = """
 SELECT 'parcels' AS table_name, max(lsn) AS max_lsn FROM parcel_log
@@ -62,6 +63,131 @@ SELECT database_name, table_name, destination,
 FROM sync_control
 """
 
+FORMATTED_PARCELS_SQL = """
+SELECT parcel_id, tracking_no, sender_name, dest_country, status, priority, weight_kg, declared_value, is_fragile,
+       strftime(created_at, '%Y-%m-%dT%H:%M:%S.') || lpad(CAST(microsecond(created_at) // 1000 % 1000 AS VARCHAR), 3, '0') AS created_at,
+       strftime(updated_at, '%Y-%m-%dT%H:%M:%S.') || lpad(CAST(microsecond(updated_at) // 1000 % 1000 AS VARCHAR), 3, '0') AS updated_at,
+       delivered_on, pickup_time, dispatched_at, ext_ref, row_ver, label_png, notes
+FROM parcels
+"""
+
+ROW_VERSIONS_AS_BYTES_SQL = """
+SELECT parcel_id, lsn, seq, CASE WHEN row_ver IS NULL THEN NULL ELSE unhex(substr(row_ver, 3)) END AS row_ver
+FROM parcel_changes
+"""
+
+_APPLY_LATEST = """
+SELECT p.* FROM parcels p WHERE p.parcel_id NOT IN (SELECT parcel_id FROM latest)
+UNION ALL
+SELECT """ + PARCEL_COLUMNS + """ FROM latest WHERE op <> 1
+"""
+
+REPLICA_AT_CHECKPOINT_SQL = "WITH " + BOUNDS + """,
+latest AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY lsn DESC, seq DESC) AS r
+    FROM parcel_log, bounds WHERE op IN (1, 2, 4) AND lsn <= bounds.c
+  ) WHERE r = 1
+)""" + _APPLY_LATEST
+
+REPLICA_AT_TIME_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY parcel_id ORDER BY l.lsn DESC, seq DESC) AS r
+    FROM parcel_log l JOIN commit_times c ON c.lsn = l.lsn
+    WHERE op IN (1, 2, 4) AND c.change_datetime <= TIMESTAMP '2026-02-15 00:00:00'
+  ) WHERE r = 1
+)""" + _APPLY_LATEST
+
+BUSIEST_PARCEL_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT parcel_id, lsn, seq, op, status, updated_at FROM parcel_log
+  WHERE parcel_id = 7000000001 AND op IN (1, 2, 4)
+)
+SELECT v.parcel_id, CAST(row_number() OVER (ORDER BY v.lsn, v.seq) AS INTEGER) AS version_no, v.lsn, v.seq, v.op,
+       c.change_datetime, v.status, v.updated_at, lag(v.status) OVER (ORDER BY v.lsn, v.seq) AS previous_status
+FROM v LEFT JOIN commit_times c ON c.lsn = v.lsn
+"""
+
+NET_CHANGES_SQL = "WITH " + RANGE_AND_LATEST + """,
+first AS (
+  SELECT parcel_id, op AS first_op FROM (
+    SELECT parcel_id, op, row_number() OVER (PARTITION BY parcel_id ORDER BY lsn, seq) AS r FROM changes
+  ) WHERE r = 1
+)
+SELECT CAST(CASE WHEN f.first_op = 2 THEN 2 WHEN l.op = 1 THEN 1 ELSE 4 END AS INTEGER) AS net_op, l.lsn, l.seq,
+       """ + ", ".join("l." + c.strip() for c in PARCEL_COLUMNS.split(",")) + """
+FROM latest l JOIN first f ON f.parcel_id = l.parcel_id
+WHERE NOT (f.first_op = 2 AND l.op = 1)
+"""
+
+LATEST_PARCEL_CHANGES_SQL = "WITH " + RANGE_AND_LATEST + " SELECT * FROM latest"
+
+MERGE_DELETES_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT p.* FROM parcels p JOIN latest l ON l.parcel_id = p.parcel_id WHERE l.op = 1
+"""
+
+MERGE_UPDATES_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT """ + PARCEL_COLUMNS + """, op FROM latest
+WHERE op <> 1 AND parcel_id IN (SELECT parcel_id FROM parcels)
+"""
+
+MERGE_INSERTS_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT """ + PARCEL_COLUMNS + """, op FROM latest
+WHERE op <> 1 AND parcel_id NOT IN (SELECT parcel_id FROM parcels)
+"""
+
+MERGED_PARCELS_SQL = "WITH " + RANGE_AND_LATEST + _APPLY_LATEST
+
+MERGED_PARCELS_UNMATCHED_INSERT_SQL = MERGED_PARCELS_SQL + """
+UNION ALL
+SELECT """ + PARCEL_COLUMNS + """ FROM latest WHERE op = 1 AND parcel_id NOT IN (SELECT parcel_id FROM parcels)
+"""
+
+CHANGES_SINCE_CHECKPOINT_SQL = "WITH " + RANGE_AND_LATEST + " SELECT * FROM changes"
+
+CHANGES_FROM_CHECKPOINT_INCLUSIVE_SQL = "WITH " + BOUNDS + """
+SELECT DISTINCT l.* FROM parcel_log l, bounds b WHERE l.op IN (1, 2, 4) AND l.lsn >= b.c AND l.lsn <= b.u
+"""
+
+QUARANTINED_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT lsn, seq, op, parcel_id FROM parcel_log)
+SELECT *, 'bad_position' AS reason FROM d
+WHERE lsn IS NULL OR seq IS NULL OR octet_length(lsn) <> 10 OR octet_length(seq) <> 10
+UNION ALL SELECT *, 'bad_operation' FROM d WHERE op IS NULL OR op NOT IN (1, 2, 3, 4)
+UNION ALL SELECT *, 'null_key' FROM d WHERE parcel_id IS NULL
+UNION ALL SELECT *, 'orphan_before_image' FROM d x WHERE op = 3 AND NOT EXISTS (
+  SELECT 1 FROM d y WHERE y.op = 4 AND y.lsn = x.lsn AND y.seq = x.seq AND y.parcel_id = x.parcel_id)
+UNION ALL SELECT *, 'unknown_commit' FROM d x WHERE lsn IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM commit_times c WHERE c.lsn = x.lsn)
+"""
+
+COMMIT_TIMES_OF_CHANGES_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT DISTINCT ch.lsn, ch.seq, ch.op, ch.parcel_id, c.change_datetime
+FROM changes ch LEFT JOIN commit_times c ON c.lsn = ch.lsn
+"""
+
+ENVELOPED_CHANGES_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT CAST(l.op AS BIGINT) AS cdc_operation, """ + ", ".join("l." + c.strip() for c in PARCEL_COLUMNS.split(",")) + """,
+       c.change_datetime, CAST(NULL AS TIMESTAMP) AS normalized_time, l.lsn, l.seq
+FROM latest l LEFT JOIN commit_times c ON c.lsn = l.lsn
+"""
+
+SNAPSHOT_SQL = "SELECT * FROM parcels"
+
+STAGED_CHANGES_SQL = "WITH " + RANGE_AND_LATEST + """
+SELECT CAST(l.op AS BIGINT) AS cdc_operation, """ + conformed_columns("l") + """,
+       c.change_datetime, CAST(NULL AS TIMESTAMP) AS normalized_time, l.lsn, l.seq
+FROM latest l LEFT JOIN commit_times c ON c.lsn = l.lsn
+"""
+
+CONFORMED_PARCELS_SQL = "WITH " + CONFORMED_PARCELS + " SELECT * FROM conformed"
+
+CONFORMED_PARCELS_DOUBLE_SQL = "WITH " + CONFORMED_PARCELS + """
+SELECT * REPLACE (CAST(weight_kg AS DOUBLE) AS weight_kg, CAST(declared_value AS DOUBLE) AS declared_value)
+FROM conformed
+"""
+
 REPLICA_AS_OF_TIME = datetime(2026, 2, 15, 0, 0, 0)
 BUSIEST_PARCEL = 7000000001
 

@@ -52,6 +52,24 @@ FROM (
 """
 
 
+STAMPED_STAGING_SQL = """
+SELECT * REPLACE (
+  CASE WHEN normalized_time IS NULL AND lsn <= (
+         SELECT last_lsn_synced FROM sync_control
+         WHERE table_name = 'parcels' AND destination = 'dw-main.replica.parcels' AND active = 1)
+       THEN TIMESTAMP '2026-04-01 00:05:00' ELSE normalized_time END AS normalized_time)
+FROM parcel_changes
+"""
+
+NEWEST_PENDING_BY_COMMIT_TIME_SQL = """
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY parcel_id
+                               ORDER BY change_datetime DESC NULLS LAST, lsn DESC, seq DESC) AS r
+  FROM (SELECT DISTINCT * FROM parcel_changes WHERE normalized_time IS NULL)
+) WHERE r = 1
+"""
+
+
 def pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows no run has merged yet."""
     return envelope.pending_changes(tables(spark, base_dir).parcel_changes)

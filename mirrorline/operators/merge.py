@@ -34,7 +34,7 @@ def merge_deletes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """Replica rows removed by the changes: key present, last change a delete."""
     _check(keys)
     deletes = changes.where(F.col(op) == OP_DELETE)
-    return target.join(_keys_of(deletes, keys, broadcast), keys, "left_semi")
+    return target.join(_keys_of(deletes, keys, broadcast), keys, "left_semi").select(*target.columns)
 
 
 def merge_updates(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -42,7 +42,7 @@ def merge_updates(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """Replacement rows: key present in the replica, last change an upsert."""
     _check(keys)
     upserts = changes.where(F.col(op) != OP_DELETE)
-    return upserts.join(_keys_of(target, keys, False), keys, "left_semi")
+    return upserts.join(_keys_of(target, keys, False), keys, "left_semi").select(*changes.columns)
 
 
 def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -54,7 +54,7 @@ def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """
     _check(keys)
     rows = changes if unmatched_delete == "insert" else changes.where(F.col(op) != OP_DELETE)
-    return rows.join(target.select(*keys), keys, "left_anti")
+    return rows.join(target.select(*keys), keys, "left_anti").select(*changes.columns)
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -73,7 +73,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     if unmatched_delete not in UNMATCHED_DELETE_MODES:
         raise ValueError(f"unmatched_delete must be one of {UNMATCHED_DELETE_MODES}")
     cols = target.columns
-    kept = target.join(_keys_of(changes, keys, broadcast), keys, "left_anti")
+    kept = target.join(_keys_of(changes, keys, broadcast), keys, "left_anti").select(*cols)
     upserts = changes.where(F.col(op) != OP_DELETE).select(*cols)
     out = kept.unionByName(upserts)
     if unmatched_delete == "insert":

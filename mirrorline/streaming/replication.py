@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     rows = fresh.select(
         *[F.col(c) for c in cols], F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), deleted.alias("_deleted")
     )
-    nxt = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    nxt = current.join(rows.select(*keys), keys, "left_anti").select(*current.columns).unionByName(rows)
     store.write_version(nxt, path)
 
 
