@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import col
 from ..functions.positions import to_hex_text
 from ..functions.timestamps import offset_text_to_utc, time_text_micros
 from ..functions.types import CONVERSIONS
@@ -14,7 +15,7 @@ DECIMAL_MODES = ("exact", "double")
 
 
 def _convert(name: str, kind: str, decimals: str, data_type: str) -> Column:
-    c = F.col(name)
+    c = col(name)
     if kind == "long":
         return c.cast("bigint")
     if kind == "double":
@@ -52,7 +53,7 @@ def conform_types(df: DataFrame, source_types: dict[str, int], decimals: str = "
     out = []
     for name in df.columns:
         if name not in source_types:
-            out.append(F.col(name))
+            out.append(col(name))
             continue
         kind = CONVERSIONS.get(source_types[name])
         if kind is None:

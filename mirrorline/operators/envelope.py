@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import col
 from ..functions.positions import position_literal
 
 
@@ -26,7 +27,7 @@ def change_envelope(changes: DataFrame, columns: list[str], op: str = "op") -> D
     """
     return changes.select(
         F.col(op).cast("bigint").alias("cdc_operation"),
-        *[F.col(c) for c in columns],
+        *[col(c) for c in columns],
         F.col("change_datetime").cast("timestamp_ntz").alias("change_datetime"),
         F.lit(None).cast("timestamp_ntz").alias("normalized_time"),
         "lsn", "seq",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
 from ..functions.positions import in_range
 from ..sources.scans import CHANGE_OPS, OP_DELETE, OP_INSERT
 from .envelope import attach_commit_time
@@ -26,7 +27,7 @@ def replay(snapshot: DataFrame, log: DataFrame, keys: list[str], lower: bytes |
     """
     changes = change_rows(log).where(in_range("lsn", lower, upper, include_lower))
     latest = latest_by_position(changes, keys)
-    return merge_changes(snapshot, latest.select(*snapshot.columns, "op"), keys)
+    return merge_changes(snapshot, latest.select(*cols(snapshot.columns), "op"), keys)
 
 
 def replica_as_of_time(snapshot: DataFrame, log: DataFrame, commits: DataFrame, keys: list[str],
@@ -37,7 +38,7 @@ def replica_as_of_time(snapshot: DataFrame, log: DataFrame, commits: DataFrame,
     committed = commits.where(F.col("change_datetime") <= F.lit(as_of).cast("timestamp_ntz")).select("lsn")
     changes = change_rows(log).join(committed, "lsn", "left_semi")
     latest = latest_by_position(changes, keys)
-    return merge_changes(snapshot, latest.select(*snapshot.columns, "op"), keys)
+    return merge_changes(snapshot, latest.select(*cols(snapshot.columns), "op"), keys)
 
 
 def net_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,8 +51,8 @@ def net_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
     key never forms one group.
     """
     last = latest_by_position(changes, keys)
-    first = first_by_position(changes.select(*keys, "lsn", "seq", "op"), keys).select(
-        *keys, F.col("op").alias("_first_op")
+    first = first_by_position(changes.select(*cols(keys), "lsn", "seq", "op"), keys).select(
+        *cols(keys), F.col("op").alias("_first_op")
     )
     joined = last.join(first, keys)
     net = (

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
+
 
 def top_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row of each key under ``order``; the rank column is dropped."""
     if not keys:
         raise ValueError("keys must name at least one column")
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*cols(keys)).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
 from ..sources.scans import OP_DELETE
 
 UNMATCHED_DELETE_MODES = ("ignore", "insert")
 
 
 def _keys_of(df: DataFrame, keys: list[str], broadcast: bool | None) -> DataFrame:
-    k = df.select(*keys)
+    k = df.select(*cols(keys))
     return F.broadcast(k) if broadcast else k
 
 
@@ -34,7 +35,7 @@ def merge_deletes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """Replica rows removed by the changes: key present, last change a delete."""
     _check(keys)
     deletes = changes.where(F.col(op) == OP_DELETE)
-    return target.join(_keys_of(deletes, keys, broadcast), keys, "left_semi").select(*target.columns)
+    return target.join(_keys_of(deletes, keys, broadcast), keys, "left_semi").select(*cols(target.columns))
 
 
 def merge_updates(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -42,7 +43,7 @@ def merge_updates(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """Replacement rows: key present in the replica, last change an upsert."""
     _check(keys)
     upserts = changes.where(F.col(op) != OP_DELETE)
-    return upserts.join(_keys_of(target, keys, False), keys, "left_semi").select(*changes.columns)
+    return upserts.join(_keys_of(target, keys, False), keys, "left_semi").select(*cols(changes.columns))
 
 
 def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -54,7 +55,7 @@ def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """
     _check(keys)
     rows = changes if unmatched_delete == "insert" else changes.where(F.col(op) != OP_DELETE)
-    return rows.join(target.select(*keys), keys, "left_anti").select(*changes.columns)
+    return rows.join(target.select(*cols(keys)), keys, "left_anti").select(*cols(changes.columns))
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
@@ -72,15 +73,15 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     _check(keys)
     if unmatched_delete not in UNMATCHED_DELETE_MODES:
         raise ValueError(f"unmatched_delete must be one of {UNMATCHED_DELETE_MODES}")
-    cols = target.columns
-    kept = target.join(_keys_of(changes, keys, broadcast), keys, "left_anti").select(*cols)
-    upserts = changes.where(F.col(op) != OP_DELETE).select(*cols)
+    names = target.columns
+    kept = target.join(_keys_of(changes, keys, broadcast), keys, "left_anti").select(*cols(names))
+    upserts = changes.where(F.col(op) != OP_DELETE).select(*cols(names))
     out = kept.unionByName(upserts)
     if unmatched_delete == "insert":
         revived = (
             changes.where(F.col(op) == OP_DELETE)
-            .join(target.select(*keys), keys, "left_anti")
-            .select(*cols)
+            .join(target.select(*cols(keys)), keys, "left_anti")
+            .select(*cols(names))
         )
         out = out.unionByName(revived)
     return out

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import col, cols, quoted
+
 POSITION_BYTES = 10
 VALID_OPS = (1, 2, 3, 4)
 
@@ -30,7 +32,7 @@ def validate_change_log(log: DataFrame, commits: DataFrame, keys: list[str],
     reason. Accepted rows pass unchanged.
     """
     ident = ["lsn", "seq", "op", *keys]
-    rows = log.select(*ident).distinct()
+    rows = log.select(*cols(ident)).distinct()
     bad_pos = (
         F.col("lsn").isNull() | F.col("seq").isNull()
         | (F.length("lsn") != position_bytes) | (F.length("seq") != position_bytes)
@@ -38,13 +40,13 @@ def validate_change_log(log: DataFrame, commits: DataFrame, keys: list[str],
     bad_op = F.col("op").isNull() | ~F.col("op").isin(*VALID_OPS)
     null_key = F.lit(False)
     for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    after = rows.where(F.col("op") == 4).select("lsn", "seq", *keys).distinct()
+        null_key = null_key | col(k).isNull()
+    after = rows.where(F.col("op") == 4).select("lsn", "seq", *cols(keys)).distinct()
     orphans = rows.where(F.col("op") == 3).join(after, ["lsn", "seq", *keys], "left_anti")
     unknown = rows.where(F.col("lsn").isNotNull()).join(commits.select("lsn"), "lsn", "left_anti")
 
     def tagged(df: DataFrame, reason: str) -> DataFrame:
-        return df.select(*ident, F.lit(reason).alias("reason"))
+        return df.select(*cols(ident), F.lit(reason).alias("reason"))
 
     quarantined = (
         tagged(rows.where(bad_pos), "bad_position")
@@ -53,15 +55,16 @@ def validate_change_log(log: DataFrame, commits: DataFrame, keys: list[str],
         .unionByName(tagged(orphans, "orphan_before_image"))
         .unionByName(tagged(unknown, "unknown_commit"))
     )
-    offending = quarantined.select(*ident).distinct()
+    offending = quarantined.select(*cols(ident)).distinct()
     accepted = _anti_null_safe(log, offending, ident)
     return accepted, quarantined
 
 
-def _anti_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols])
+def _anti_null_safe(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of ``left`` with no row of ``right`` equal on ``names``, NULLs equal."""
+    r = right.select(*[col(c).alias(f"_r{i}") for i, c in enumerate(names)])
     cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(r["_r_" + c])
+    for i, c in enumerate(names):
+        e = left[quoted(c)].eqNullSafe(r[f"_r{i}"])
         cond = e if cond is None else cond & e
     return left.join(r, cond, "left_anti")

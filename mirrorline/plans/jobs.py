@@ -23,6 +23,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
 from ..functions.positions import in_range, position_literal
 from ..operators.conform import catalog_types, conform_types
 from ..operators.control import CONTROL_SCHEMA, ReplicationKey, classify_syncs, matches_key
@@ -134,7 +135,7 @@ def merge_pending(spark: SparkSession, spec: ReplicationSpec, upper: bytes | Non
     if new_rows is not None:
         candidates = candidates.unionByName(new_rows.withColumn("_new", F.lit(1)))
     winners = _winners(candidates, keys, spec.pending_order)
-    changes = winners.select(*replica.columns, F.col("cdc_operation").alias("_op"))
+    changes = winners.select(*cols(replica.columns), F.col("cdc_operation").alias("_op"))
     return merge_changes(replica, changes, keys, op="_op", unmatched_delete=spec.unmatched_delete,
                          broadcast=spec.broadcast_changes)
 
@@ -278,7 +279,7 @@ def batched_replay(spark: SparkSession, log: DataFrame, keys: list[str], replica
         bound = bytes(nxt)
         replica = store.read_current(spark, replica_path)
         changes = change_rows(log).where(in_range("lsn", checkpoint, bound))
-        latest = latest_by_position(changes, keys).select(*replica.columns, F.col("op").alias("_op"))
+        latest = latest_by_position(changes, keys).select(*cols(replica.columns), F.col("op").alias("_op"))
         store.write_version(merge_changes(replica, latest, keys, op="_op"), replica_path)
         checkpoint = bound
         rounds += 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import col, cols
 from ..functions.positions import in_range
 from ..functions.types import CONVERSIONS, SOURCE_SPARK_TYPES
 from .catalog import Catalog, table_columns
@@ -62,10 +63,10 @@ def check_keys(df: DataFrame, keys: list[str]) -> None:
     """
     if not keys:
         raise ValueError("a primary key is required")
-    null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull().cast("int")
+    null_key = F.greatest(*[col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 else col(keys[0]).isNull().cast("int")
     bad = (
-        df.select(*keys, null_key.alias("_null"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("_null").alias("_null"))
+        df.select(*cols(keys), null_key.alias("_null"))
+        .groupBy(*cols(keys)).agg(F.count(F.lit(1)).alias("_n"), F.max("_null").alias("_null"))
         .where((F.col("_n") > 1) | (F.col("_null") == 1))
         .limit(1).collect()
     )

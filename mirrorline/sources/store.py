@@ -19,6 +19,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..functions.names import cols
+
 _VERSION = re.compile(r"^v(\d{6,})$")
 
 
@@ -99,7 +101,7 @@ def append_changes(df: DataFrame, table_path: str) -> DataFrame:
     spark = df.sparkSession
     if table_exists(spark, table_path):
         before = read_current(spark, table_path)
-        combined = before.unionByName(df.select(*before.columns))
+        combined = before.unionByName(df.select(*cols(before.columns)))
     else:
         combined = df
     write_version(combined, table_path)

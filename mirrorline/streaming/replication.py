@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.names import col, cols
 from ..functions.positions import in_range
 from ..operators.envelope import attach_commit_time, change_envelope
 from ..operators.conform import conform_types
@@ -60,18 +61,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     the delete row itself is kept as the key's row.
     """
     current = store.read_current(spark, path)
-    cols = [c for c in current.columns if c not in POSITION_COLUMNS]
+    names = [c for c in current.columns if c not in POSITION_COLUMNS]
     changes = change_rows(batch).where(in_range("lsn", lower, None))
     latest = latest_by_position(changes, keys)
-    stored = current.select(*keys, F.col("_lsn").alias("_old_lsn"), F.col("_seq").alias("_old_seq"))
+    stored = current.select(*cols(keys), F.col("_lsn").alias("_old_lsn"), F.col("_seq").alias("_old_seq"))
     fresh = latest.join(stored, keys, "left").where(
         _newer(F.col("lsn"), F.col("seq"), F.col("_old_lsn"), F.col("_old_seq"))
     )
     deleted = F.lit(False) if keep_deletes else (F.col("op") == 1)
     rows = fresh.select(
-        *[F.col(c) for c in cols], F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), deleted.alias("_deleted")
+        *[col(c) for c in names], F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), deleted.alias("_deleted")
     )
-    nxt = current.join(rows.select(*keys), keys, "left_anti").select(*current.columns).unionByName(rows)
+    nxt = current.join(rows.select(*cols(keys)), keys, "left_anti").select(*cols(current.columns)).unionByName(rows)
     store.write_version(nxt, path)
 
 
