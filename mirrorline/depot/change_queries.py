@@ -302,7 +302,7 @@ def merge_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_changes_unmatched_insert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merge as the original tool does it: deletes of absent keys insert."""
+    """The compatibility merge: a delete of an absent key inserts its row."""
     t = tables(spark, base_dir)
     return merge.merge_changes(t.parcels, _parcel_latest_in_range(t), PARCEL_KEYS, unmatched_delete="insert")
 
@@ -322,7 +322,8 @@ def change_range_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_range_scan_inclusive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original tool's range read: both bounds inclusive."""
+    """The compatibility range read: both bounds inclusive, so changes at the
+    checkpoint are read again."""
     t = tables(spark, base_dir)
     lower, upper = parcel_bounds(t)
     return _range_scan(t.parcel_log, lower, upper, include_lower=True)

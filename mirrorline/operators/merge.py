@@ -51,7 +51,7 @@ def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     """Rows to add: key absent from the replica, last change an upsert.
 
     With ``unmatched_delete="insert"`` a delete of an absent key is inserted
-    too, as the original replication tool does.
+    too (compatibility with merges that do not check the operation).
     """
     _check(keys)
     rows = changes if unmatched_delete == "insert" else changes.where(F.col(op) != OP_DELETE)
@@ -64,8 +64,8 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     every column or insert; keys without changes keep their row.
 
     ``unmatched_delete="ignore"`` (default) makes a delete of an absent key a
-    no-op, which keeps the merge idempotent; ``"insert"`` reproduces the
-    original tool, which inserts the deleted row. ``broadcast=True`` sends the
+    no-op, which keeps the merge idempotent; ``"insert"`` inserts the deleted
+    row, for compatibility with merges that do not check the operation. ``broadcast=True`` sends the
     changed keys to every task so the replica is never shuffled; use it when
     the change set's size is known to be small. ``None`` leaves the choice to
     adaptive execution, which measures the change set at run time.
