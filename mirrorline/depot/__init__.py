@@ -28,7 +28,11 @@ def tables(spark: SparkSession, base_dir: str) -> SourceTables:
 
 
 def catalog(t: SourceTables) -> Catalog:
-    return Catalog(t.cat_tables, t.cat_columns, t.cat_types, t.cat_indexes, t.cat_index_columns)
+    """The export's catalog; one instance per table set, so lookups are shared."""
+    if "_catalog" not in t.__dict__:
+        t.__dict__["_catalog"] = Catalog(t.cat_tables, t.cat_columns, t.cat_types, t.cat_indexes,
+                                         t.cat_index_columns)
+    return t.__dict__["_catalog"]
 
 
 def main_checkpoint(t: SourceTables) -> bytes | None:

@@ -70,6 +70,17 @@ SELECT * EXCLUDE (r) FROM (
 """
 
 
+STALE_PENDING_CHANGES_SQL = """
+SELECT parcel_id, cdc_operation, lsn, seq, change_datetime,
+       date_diff('microsecond', change_datetime, (SELECT max(normalized_time) FROM parcel_changes)) / 3600000000.0
+         AS waiting_hours
+FROM parcel_changes
+WHERE normalized_time IS NULL
+  AND date_diff('microsecond', change_datetime, (SELECT max(normalized_time) FROM parcel_changes))
+      > 24 * 3600000000
+"""
+
+
 def pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows no run has merged yet."""
     return envelope.pending_changes(tables(spark, base_dir).parcel_changes)
@@ -131,3 +142,9 @@ def replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     path = os.path.join(new_work_dir(spark, "replace-table"), "parcels")
     return store.replace_table(conform_types(spark, base_dir), path)
+
+
+def stale_pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pending staged rows committed more than a day before the newest merge
+    stamp: rows that later merges ran without."""
+    return monitoring.stale_pending_changes(tables(spark, base_dir).parcel_changes, PARCEL_KEYS)

@@ -126,27 +126,52 @@ def classify_syncs(control: DataFrame, marks: DataFrame | None = None) -> DataFr
     )
 
 
+RUNS_SCHEMA = ("database_name string, table_name string, destination string, event string, "
+               "at timestamp_ntz, position binary")
+
+
+def record_syncs(control: DataFrame, runs: DataFrame) -> DataFrame:
+    """Apply a table of run events to the control table in one pass.
+
+    ``runs`` has one row per replication and event: ``event`` 'start' claims
+    the key's active, idle rows (start stamped, end cleared); 'finish' closes
+    its active, open rows (end stamped, checkpoint moved to ``position``).
+    Keys are matched in normalized form; a key with several events in the
+    table is rejected rather than applied in an arbitrary order.
+    """
+    ev = runs.select(*normalized_key(), "event", "at", "position")
+    dup = ev.groupBy("k_database_name", "k_table_name", "k_destination").count().where(F.col("count") > 1)
+    ev = ev.join(dup, ["k_database_name", "k_table_name", "k_destination"], "left_anti")
+    keyed = control.select("*", *normalized_key())
+    joined = keyed.join(F.broadcast(ev), ["k_database_name", "k_table_name", "k_destination"], "left")
+    active = F.col("active") == 1
+    start = (F.col("event") == "start") & active & F.col("last_sync_end").isNotNull()
+    finish = (F.col("event") == "finish") & active & F.col("last_sync_end").isNull()
+    return joined.select(
+        "database_name", "table_name",
+        F.when(finish, F.col("position")).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
+        "destination", "active",
+        F.when(start, F.col("at")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
+        F.when(start, F.lit(None).cast("timestamp_ntz")).when(finish, F.col("at"))
+        .otherwise(F.col("last_sync_end")).alias("last_sync_end"),
+    )
+
+
+def _runs(spark: SparkSession, key: ReplicationKey, event: str, at: datetime, position: bytes | None) -> DataFrame:
+    pos = bytearray(position) if position is not None else None
+    return spark.createDataFrame([(key.database_name, key.table_name, key.destination, event, at, pos)], RUNS_SCHEMA)
+
+
 def record_sync_start(control: DataFrame, key: ReplicationKey, start: datetime) -> DataFrame:
     """Claim a replication: its active, idle rows get ``last_sync_start = start``
     and an open end. Busy and inactive rows are never claimed."""
-    claim = matches_key(key) & (F.col("active") == 1) & F.col("last_sync_end").isNotNull()
-    return control.select(
-        "database_name", "table_name", "last_lsn_synced", "destination", "active",
-        F.when(claim, F.lit(start).cast("timestamp_ntz")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
-        F.when(claim, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("last_sync_end")).alias("last_sync_end"),
-    )
+    return record_syncs(control, _runs(control.sparkSession, key, "start", start, None))
 
 
 def record_sync_finish(control: DataFrame, key: ReplicationKey, end: datetime, position: bytes | None) -> DataFrame:
     """Close a run: the key's active, open rows get ``last_sync_end = end`` and
     their checkpoint moved to ``position``. Idle rows keep their checkpoint."""
-    close = matches_key(key) & (F.col("active") == 1) & F.col("last_sync_end").isNull()
-    return control.select(
-        "database_name", "table_name",
-        F.when(close, position_literal(position)).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
-        "destination", "active", "last_sync_start",
-        F.when(close, F.lit(end).cast("timestamp_ntz")).otherwise(F.col("last_sync_end")).alias("last_sync_end"),
-    )
+    return record_syncs(control, _runs(control.sparkSession, key, "finish", end, position))
 
 
 def record_sync(control: DataFrame, key: ReplicationKey, start: datetime, end: datetime,
@@ -243,7 +268,8 @@ def rows_with_logs(control: DataFrame, logs: dict[str, str]) -> DataFrame:
 
 
 __all__ = [
-    "CONTROL_SCHEMA", "CONTROL_COLUMNS", "MODES", "ReplicationKey", "classify_syncs", "record_sync_start",
+    "CONTROL_SCHEMA", "CONTROL_COLUMNS", "MODES", "ReplicationKey", "classify_syncs", "record_syncs",
+    "RUNS_SCHEMA", "record_sync_start",
     "record_sync_finish", "record_sync", "checkpoint_of", "active_row", "stale_runs", "register_tables",
     "rows_with_logs", "normalized_key", "matches_key",
 ]

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.names import cols
 from ..functions.timestamps import seconds_between, truncate_ntz
 from .control import rows_with_logs
 from .history import change_rows
@@ -155,3 +156,22 @@ def apply_latency_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFra
         "applied_day", "applied_rows",
         F.col("_q")[0].cast("double").alias("p50_seconds"), F.col("_q")[1].cast("double").alias("p95_seconds"),
     )
+
+
+def stale_pending_changes(staged: DataFrame, keys: list[str], older_than_hours: float = 24.0) -> DataFrame:
+    """Pending staged rows committed more than ``older_than_hours`` before the
+    newest merge stamp: later merges ran without them, so they wait for a
+    merge that will not come unless someone looks.
+
+    The newest stamp is one value, read first; the rows are then a filter.
+    """
+    stamp = staged.agg(F.max("normalized_time")).collect()[0][0]
+    if stamp is None:
+        return staged.where(F.lit(False)).select(
+            *cols(keys), "cdc_operation", "lsn", "seq", "change_datetime", F.lit(None).cast("double").alias("waiting_hours"))
+    waiting = seconds_between("change_datetime", F.lit(stamp).cast("timestamp_ntz")) / F.lit(3600.0)
+    return (
+        staged.where(F.col("normalized_time").isNull())
+        .select(*cols(keys), "cdc_operation", "lsn", "seq", "change_datetime", waiting.alias("waiting_hours"))
+        .where(F.col("waiting_hours") > older_than_hours)
+    )

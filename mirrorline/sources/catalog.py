@@ -8,7 +8,7 @@ spaces and dots survive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from ..functions.types import destination_type, is_mapped
 
 
-@dataclass
+@dataclass(eq=False)
 class Catalog:
+    """The five catalog relations. Lookups of one table's columns and key
+    are remembered, since a run asks for them several times."""
+
     tables: DataFrame
     columns: DataFrame
     types: DataFrame
     indexes: DataFrame | None = None
     index_columns: DataFrame | None = None
+    _memo: dict = field(default_factory=dict, repr=False)
 
 
 def _tables(tables: DataFrame) -> DataFrame:
@@ -189,6 +193,13 @@ class TableColumn:
 
 def table_columns(catalog: Catalog, schema_name: str, table_name: str) -> list[TableColumn]:
     """One table's columns in column order (one table's metadata, small)."""
+    key = ("columns", schema_name, table_name)
+    if key not in catalog._memo:
+        catalog._memo[key] = _table_columns(catalog, schema_name, table_name)
+    return catalog._memo[key]
+
+
+def _table_columns(catalog: Catalog, schema_name: str, table_name: str) -> list[TableColumn]:
     oid = find_table(catalog.tables, schema_name, table_name)
     rows = (
         catalog.columns.where(F.col("object_id") == oid)
@@ -202,9 +213,13 @@ def table_keys(catalog: Catalog, schema_name: str, table_name: str) -> list[str]
     """One table's primary-key column names in key order; [] without a key."""
     if catalog.indexes is None or catalog.index_columns is None:
         raise ValueError("catalog has no index relations")
+    key = ("keys", schema_name, table_name)
+    if key in catalog._memo:
+        return catalog._memo[key]
     oid = find_table(catalog.tables, schema_name, table_name)
     rows = (
         primary_keys(catalog.tables, catalog.columns, catalog.indexes, catalog.index_columns)
         .where(F.col("object_id") == oid).select("key_ordinal", "column_name").orderBy("key_ordinal").collect()
     )
-    return [r[1] for r in rows]
+    catalog._memo[key] = [r[1] for r in rows]
+    return catalog._memo[key]
