@@ -143,7 +143,7 @@ def record_syncs(control: DataFrame, runs: DataFrame) -> DataFrame:
     dup = ev.groupBy("k_database_name", "k_table_name", "k_destination").count().where(F.col("count") > 1)
     ev = ev.join(dup, ["k_database_name", "k_table_name", "k_destination"], "left_anti")
     keyed = control.select("*", *normalized_key())
-    joined = keyed.join(F.broadcast(ev), ["k_database_name", "k_table_name", "k_destination"], "left")
+    joined = keyed.join(ev, ["k_database_name", "k_table_name", "k_destination"], "left")
     active = F.col("active") == 1
     start = (F.col("event") == "start") & active & F.col("last_sync_end").isNotNull()
     finish = (F.col("event") == "finish") & active & F.col("last_sync_end").isNull()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import cols
+from ..functions.positions import position_literal
 from ..functions.timestamps import seconds_between, truncate_ntz
 from .control import rows_with_logs
 from .history import change_rows
@@ -26,30 +27,43 @@ def _distinct_changes(log: DataFrame, keys: list[str]) -> DataFrame:
     return change_rows(log).select("lsn", "seq", "op", *keys).distinct()
 
 
+# Checkpoints compared with a log in one broadcast; more are taken in chunks.
+CHECKPOINTS_PER_BROADCAST = 1000
+
+
 def sync_backlog(control: DataFrame, logs: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Per active control row with a checkpoint and a logged table: the number
     of distinct changes after the checkpoint and of distinct keys among them.
 
     ``logs`` maps a normalized table name ('dbo.parcels') to (log, keys). The
     metrics are computed once per distinct (table, checkpoint) and joined back,
-    so repeated control rows are kept without repeating the work. Each log is
-    joined to the few checkpoints of its table (a broadcast of bounded size:
-    the control rows of one table).
+    so repeated control rows are kept without repeating the work. Only the
+    log's tail above the lowest checkpoint is read (the bound reaches the
+    scan); it is compared with the table's checkpoints, which are broadcast
+    in chunks of at most ``CHECKPOINTS_PER_BROADCAST``.
     """
     labels = {t: t for t in logs}
     rows = rows_with_logs(control, labels)
-    ckpts = rows.select(F.col("log"), F.col("last_lsn_synced").alias("_ckpt")).distinct()
+    found = rows.select("log", "last_lsn_synced").distinct().collect()
+    spark = control.sparkSession
     parts = []
     for table, (log, keys) in logs.items():
-        changes = _distinct_changes(log, keys)
-        mine = ckpts.where(F.col("log") == table)
-        behind = changes.join(F.broadcast(mine), F.col("lsn") > F.col("_ckpt"))
-        parts.append(
-            behind.groupBy("log", "_ckpt").agg(
-                F.count(F.lit(1)).alias("pending_changes"),
-                F.countDistinct(*keys).alias("pending_keys"),
+        ckpts = sorted(bytes(r[1]) for r in found if r[0] == table)
+        if not ckpts:
+            continue
+        tail = _distinct_changes(log.where(F.col("lsn") > position_literal(ckpts[0])), keys)
+        for i in range(0, len(ckpts), CHECKPOINTS_PER_BROADCAST):
+            chunk = spark.createDataFrame([(table, bytearray(c)) for c in ckpts[i:i + CHECKPOINTS_PER_BROADCAST]],
+                                          "log string, _ckpt binary")
+            behind = tail.join(F.broadcast(chunk), F.col("lsn") > F.col("_ckpt"))
+            parts.append(
+                behind.groupBy("log", "_ckpt").agg(
+                    F.count(F.lit(1)).alias("pending_changes"),
+                    F.countDistinct(*cols(keys)).alias("pending_keys"),
+                )
             )
-        )
+    if not parts:
+        parts = [spark.createDataFrame([], "log string, _ckpt binary, pending_changes bigint, pending_keys bigint")]
     metrics = reduce(DataFrame.unionByName, parts)
     return (
         rows.join(metrics, (rows["log"] == metrics["log"]) & (rows["last_lsn_synced"] == metrics["_ckpt"]), "left")
