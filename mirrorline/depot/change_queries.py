@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.positions import from_hex_text, to_hex_text
 from ..functions.timestamps import format_timestamps as _format_timestamps

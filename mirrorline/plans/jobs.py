@@ -289,3 +289,38 @@ def batched_replay(spark: SparkSession, log: DataFrame, keys: list[str], replica
         )
         done = cumulative.where(F.col("lsn") == position_literal(bound)).agg(F.max("cum")).collect()[0][0]
     return store.read_current(spark, replica_path)
+
+
+OUTCOME_SCHEMA = "database_name string, table_name string, destination string, mode string, outcome string"
+
+
+def sync_registered(spark: SparkSession, control_path: str, marks: DataFrame,
+                    spec_for: Callable[[ReplicationKey], ReplicationSpec | None],
+                    start: datetime, end: datetime) -> DataFrame:
+    """Run ``sync_table`` for every registered replication, one after another.
+
+    ``marks`` gives each logged table's high-water mark (``table_name``
+    normalized, ``max_lsn``); ``spec_for`` builds the spec of a replication or
+    returns None when its source is not available. Runs are sequential
+    because they share the control table, which has one writer at a time.
+    Returns one row per replication with its mode and outcome; a refused or
+    failed run does not stop the others.
+    """
+    control = store.read_current(spark, control_path, CONTROL_SCHEMA)
+    plan = classify_syncs(control, marks).select("database_name", "table_name", "destination", "mode").collect()
+    outcomes = []
+    for r in plan:
+        key = ReplicationKey(r["database_name"], r["table_name"], r["destination"])
+        row = (key.database_name, key.table_name, key.destination, r["mode"])
+        spec = spec_for(key) if r["mode"] in ("full", "incremental") else None
+        if r["mode"] not in ("full", "incremental"):
+            outcomes.append((*row, f"refused: mode is {r['mode']}"))
+        elif spec is None:
+            outcomes.append((*row, "skipped: source not available"))
+        else:
+            try:
+                sync_table(spark, spec, start, end)
+                outcomes.append((*row, "synced"))
+            except SyncRefused as e:
+                outcomes.append((*row, f"refused: {e}"))
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from mirrorline.operators import control as ctl
 from mirrorline.operators import monitoring
