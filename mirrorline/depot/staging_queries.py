@@ -148,3 +148,9 @@ def stale_pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pending staged rows committed more than a day before the newest merge
     stamp: rows that later merges ran without."""
     return monitoring.stale_pending_changes(tables(spark, base_dir).parcel_changes, PARCEL_KEYS)
+
+
+def late_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcel log rows that sit later in the file than a higher position:
+    the reordering a stream over the log has to absorb."""
+    return monitoring.late_change_rows(tables(spark, base_dir).parcel_log, PARCEL_KEYS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEX_PREFIX = "0x"
-_HEX_TEXT = r"^0[xX]([0-9A-Fa-f]{2})*$"
+_HEX_TEXT = r"^0x([0-9A-Fa-f]{2})*$"
 
 
 def _col(c: str | Column) -> Column:

@@ -189,3 +189,35 @@ def stale_pending_changes(staged: DataFrame, keys: list[str], older_than_hours:
         .select(*cols(keys), "cdc_operation", "lsn", "seq", "change_datetime", waiting.alias("waiting_hours"))
         .where(F.col("waiting_hours") > older_than_hours)
     )
+
+
+def late_change_rows(log: DataFrame, keys: list[str], block_rows: int = 1_000_000) -> DataFrame:
+    """Log rows that arrive after a row with a higher position.
+
+    ``log`` must be read straight from its files: file order is (file path,
+    row index within the file), taken from the reader's ``_metadata``. Each
+    row gets the highest position of all rows before it in file order
+    (``max_lsn_before``); the row is late when its own position is lower.
+    The running maximum is computed per block of ``block_rows`` consecutive
+    rows plus a prefix maximum over the blocks, so no window holds more than
+    one block.
+    """
+    rows = log.select(
+        "lsn", "seq", "op", *cols(keys),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("row_index"),
+    )
+    numbered = number_in_order(rows, [F.col("_file").asc(), F.col("row_index").asc()])
+    blocked = numbered.withColumn("_block", F.floor((F.col("row_no") - 1) / F.lit(block_rows)))
+    before_block = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = (
+        blocked.groupBy("_block").agg(F.max("lsn").alias("_bmax"))
+        .select("_block", F.max("_bmax").over(before_block).alias("_prefix"))
+    )
+    in_block = Window.partitionBy("_block").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+    with_max = blocked.withColumn("_inner", F.max("lsn").over(in_block)).join(block_max, "_block")
+    before = F.greatest(F.col("_prefix"), F.col("_inner"))
+    return (
+        with_max.withColumn("max_lsn_before", before)
+        .where(F.col("lsn") < F.col("max_lsn_before"))
+        .select("lsn", "seq", "op", *cols(keys), "row_index", "max_lsn_before")
+    )

@@ -21,7 +21,7 @@ def test_hex_accepts_lower_case(spark):
     assert bytes(df.select(from_hex_text("h")).first()[0]) == b"\x0a\xbc"
 
 
-@pytest.mark.parametrize("bad", ["0x0", "0xZZ", "ABCD", "0x 12"])
+@pytest.mark.parametrize("bad", ["0x0", "0xZZ", "ABCD", "0x 12", "0X12"])
 def test_hex_rejects_malformed_text(spark, bad):
     df = spark.createDataFrame([(bad,)], "h string")
     with pytest.raises(Exception, match="malformed hex"):
