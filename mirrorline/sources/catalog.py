@@ -200,13 +200,16 @@ def table_columns(catalog: Catalog, schema_name: str, table_name: str) -> list[T
 
 
 def _table_columns(catalog: Catalog, schema_name: str, table_name: str) -> list[TableColumn]:
-    oid = find_table(catalog.tables, schema_name, table_name)
+    t = catalog.tables.where((F.col("schema_name") == schema_name) & (F.col("name") == table_name)).select("object_id")
     rows = (
-        catalog.columns.where(F.col("object_id") == oid)
-        .select("column_id", "name", "system_type_id", "user_type_id", "precision", "scale")
-        .dropDuplicates(["column_id"]).orderBy("column_id").collect()
-    )
-    return [TableColumn(int(r[0]), r[1], int(r[2]), int(r[3]), int(r[4] or 0), int(r[5] or 0)) for r in rows]
+        catalog.columns.join(t, "object_id")
+        .select("object_id", "column_id", "name", "system_type_id", "user_type_id", "precision", "scale")
+        .dropDuplicates(["object_id", "column_id"]).collect()
+    )
+    if len({r[0] for r in rows}) != 1:
+        raise ValueError(f"table {schema_name}.{table_name} is not in the catalog once with columns")
+    rows = sorted(rows, key=lambda r: r[1])
+    return [TableColumn(int(r[1]), r[2], int(r[3]), int(r[4]), int(r[5] or 0), int(r[6] or 0)) for r in rows]
 
 
 def table_keys(catalog: Catalog, schema_name: str, table_name: str) -> list[str]:
