@@ -221,3 +221,21 @@ def late_change_rows(log: DataFrame, keys: list[str], block_rows: int = 1_000_00
         .where(F.col("lsn") < F.col("max_lsn_before"))
         .select("lsn", "seq", "op", *cols(keys), "row_index", "max_lsn_before")
     )
+
+
+def checkpoint_retention(control: DataFrame, logs: dict[str, DataFrame]) -> DataFrame:
+    """Per active control row with a checkpoint and a logged table: the oldest
+    position its log still holds, and whether the checkpoint is within it.
+
+    A checkpoint below the oldest retained position means changes were purged
+    before they were read; that replication needs a full refresh.
+    """
+    rows = rows_with_logs(control, {t: t for t in logs})
+    oldest = reduce(DataFrame.unionByName, [
+        log.agg(F.min("lsn").alias("oldest_lsn")).select(F.lit(t).alias("log"), "oldest_lsn")
+        for t, log in logs.items()
+    ])
+    return rows.join(F.broadcast(oldest), "log", "left").select(
+        "database_name", "table_name", "destination", "last_lsn_synced", "oldest_lsn",
+        (F.col("last_lsn_synced") >= F.col("oldest_lsn")).alias("within_retention"),
+    )

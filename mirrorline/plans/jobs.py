@@ -50,7 +50,9 @@ class ReplicationSpec:
     ``commits`` the position-to-commit-time map. The replica, staging and
     control tables live at the three paths. ``keys`` defaults to the
     catalog's primary key. ``snapshot_position`` is the position a file
-    export was taken at; a live source needs none.
+    export was taken at; a live source needs none. ``oldest_retained`` is the
+    oldest position the log still holds: a checkpoint below it means changes
+    were purged unread, and the run fails instead of missing them.
     """
 
     key: ReplicationKey
@@ -69,6 +71,7 @@ class ReplicationSpec:
     pending_order: str = "position"
     broadcast_changes: bool | None = None
     control_row: Column | None = field(default=None, repr=False)
+    oldest_retained: bytes | None = None
 
     @property
     def schema_name(self) -> str:
@@ -153,6 +156,9 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
     'stamped' and 'recorded', for progress reporting. Returns the replica as
     written.
     """
+    if spec.oldest_retained is not None and lower is not None and lower < spec.oldest_retained:
+        raise SyncRefused(f"{spec.key} checkpoint {lower.hex()} is older than the log's retention "
+                          f"{spec.oldest_retained.hex()}; a full refresh is needed")
     staging = staging_table(spark, spec)
     batch = stage_changes(spec, lower, upper)
     if not staging.exists():
