@@ -17,7 +17,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ..functions.names import cols
 
@@ -58,6 +58,15 @@ def table_exists(spark: SparkSession, table_path: str) -> bool:
     return current_version(spark, table_path) is not None
 
 
+# Schemas of committed versions. A version is never rewritten, so its schema
+# can be remembered instead of being inferred from file footers on each read.
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def _nullable(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
 def read_current(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed version; an empty frame of ``schema`` when none."""
     v = current_version(spark, table_path)
@@ -65,8 +74,13 @@ def read_current(spark: SparkSession, table_path: str, schema: StructType | None
         if schema is None:
             raise FileNotFoundError(f"no committed version of {table_path}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(table_path, v))
+    path = version_path(table_path, v)
+    known = schema or _SCHEMAS.get(path)
+    if known is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+        return df
+    return spark.read.schema(known).parquet(path)
 
 
 def _next_version(spark: SparkSession, table_path: str) -> int:
@@ -79,6 +93,7 @@ def write_version(df: DataFrame, table_path: str) -> int:
     spark = df.sparkSession
     v = _next_version(spark, table_path)
     df.write.mode("errorifexists").parquet(version_path(table_path, v))
+    _SCHEMAS[version_path(table_path, v)] = _nullable(df.schema)
     return v
 
 
