@@ -30,6 +30,7 @@ from ..operators.control import CONTROL_SCHEMA, ReplicationKey, classify_syncs,
 from ..operators.envelope import attach_commit_time, change_envelope
 from ..operators.latest import latest_by_position, top_per_key
 from ..operators.merge import merge_changes
+from ..session import new_work_dir
 from ..sources import store
 from ..sources.catalog import Catalog, table_keys
 from ..sources.scans import change_range_scan, max_position, snapshot_scan
@@ -160,10 +161,9 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
         raise SyncRefused(f"{spec.key} checkpoint {lower.hex()} is older than the log's retention "
                           f"{spec.oldest_retained.hex()}; a full refresh is needed")
     staging = staging_table(spark, spec)
-    batch = stage_changes(spec, lower, upper)
+    batch = _written(spark, stage_changes(spec, lower, upper), "staged-batch")
     if not staging.exists():
         staging.schema = batch.schema
-    batch = batch.checkpoint(eager=True)
     before = staging.pending()
     staging.append(batch)
     on_step("staged")
@@ -178,6 +178,14 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
     return store.read_current(spark, spec.replica_path)
 
 
+def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared checkpoint root
+    and read back, so that later steps reuse it instead of recomputing it."""
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(store._nullable(df.schema)).parquet(path)
+
+
 def _record(control: DataFrame, spec: ReplicationSpec, start: datetime, end: datetime,
             position: bytes | None) -> DataFrame:
     row = spec.row_selector()
