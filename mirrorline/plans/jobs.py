@@ -161,7 +161,8 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
         raise SyncRefused(f"{spec.key} checkpoint {lower.hex()} is older than the log's retention "
                           f"{spec.oldest_retained.hex()}; a full refresh is needed")
     staging = staging_table(spark, spec)
-    batch = _written(spark, stage_changes(spec, lower, upper), "staged-batch")
+    batch_path = new_work_dir(spark, "staged-batch")
+    batch = _written(spark, stage_changes(spec, lower, upper), batch_path)
     if not staging.exists():
         staging.schema = batch.schema
     before = staging.pending()
@@ -175,13 +176,13 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
     control = read_control(spark, spec)
     store.write_version(_record(control, spec, start, end, upper), spec.control_path)
     on_step("recorded")
+    store.remove_own_folder(spark, batch_path)
     return store.read_current(spark, spec.replica_path)
 
 
-def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """``df`` written once to a fresh folder under the shared checkpoint root
     and read back, so that later steps reuse it instead of recomputing it."""
-    path = new_work_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(store._nullable(df.schema)).parquet(path)
 

@@ -45,6 +45,13 @@ def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never a table or a given path)."""
+    fs, jpath, _ = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def current_version(spark: SparkSession, table_path: str) -> int | None:
     committed = [v for v, ok in _versions(spark, table_path) if ok]
     return committed[-1] if committed else None
