@@ -81,6 +81,16 @@ WHERE normalized_time IS NULL
 """
 
 
+TRANSACTION_SIZES_SQL = """
+SELECT t.lsn, c.change_datetime, t.changes, t.distinct_keys
+FROM (
+  SELECT lsn, count(*) AS changes, count(DISTINCT parcel_id) AS distinct_keys
+  FROM (SELECT DISTINCT lsn, seq, op, parcel_id FROM parcel_log WHERE op IN (1, 2, 4))
+  GROUP BY lsn
+) t LEFT JOIN commit_times c ON c.lsn = t.lsn
+"""
+
+
 def pending_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows no run has merged yet."""
     return envelope.pending_changes(tables(spark, base_dir).parcel_changes)
@@ -154,3 +164,10 @@ def late_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel log rows that sit later in the file than a higher position:
     the reordering a stream over the log has to absorb."""
     return monitoring.late_change_rows(tables(spark, base_dir).parcel_log, PARCEL_KEYS)
+
+
+def transaction_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct changes and parcels per committed transaction of the parcel
+    log, with its commit time."""
+    t = tables(spark, base_dir)
+    return monitoring.transaction_sizes(t.parcel_log, t.commit_times, PARCEL_KEYS)

@@ -239,3 +239,15 @@ def checkpoint_retention(control: DataFrame, logs: dict[str, DataFrame]) -> Data
         "database_name", "table_name", "destination", "last_lsn_synced", "oldest_lsn",
         (F.col("last_lsn_synced") >= F.col("oldest_lsn")).alias("within_retention"),
     )
+
+
+def transaction_sizes(log: DataFrame, commits: DataFrame, keys: list[str]) -> DataFrame:
+    """Per transaction (log position): its distinct changes, the distinct keys
+    they touch, and its commit time (NULL when the map lacks it). Large
+    transactions arrive as one unit and size micro-batches and merges."""
+    per_lsn = _distinct_changes(log, keys).groupBy("lsn").agg(
+        F.count(F.lit(1)).alias("changes"), F.countDistinct(*cols(keys)).alias("distinct_keys")
+    )
+    return per_lsn.join(commits.select("lsn", "change_datetime"), "lsn", "left").select(
+        "lsn", "change_datetime", "changes", "distinct_keys"
+    )
