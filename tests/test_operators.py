@@ -84,3 +84,16 @@ def test_backlog_is_the_same_in_small_checkpoint_chunks(spark, monkeypatch):
     counts = {bytes(r["last_lsn_synced"]): (r["pending_changes"], r["pending_keys"]) for r in whole}
     assert counts[bytes(sc.pos(0))] == (4, 3) and counts[bytes(sc.pos(4))] == (0, 0)
     assert len(whole) == 6
+
+
+def test_registering_twice_adds_nothing(spark):
+    control = spark.createDataFrame([
+        ("depot", "dbo.A", None, "w.r.a", 0, None, None),   # inactive, still counts as registered
+        ("DEPOT", "b", None, "w.r.b", 1, None, None),      # another database spelling: does not count
+    ], ctl.CONTROL_SCHEMA)
+    candidates = spark.createDataFrame([("A",), ("b",), ("C",)], "table_name string")
+    first = ctl.register_tables(spark, control, candidates, "depot", "w.r.")
+    assert sorted((r["table_name"], r["destination"], r["active"]) for r in first.collect()) == [
+        ("C", "w.r.c", 1), ("b", "w.r.b", 1)]
+    again = ctl.register_tables(spark, control.unionByName(first), candidates, "depot", "w.r.")
+    assert again.count() == 0
