@@ -187,6 +187,32 @@ SELECT * REPLACE (CAST(weight_kg AS DOUBLE) AS weight_kg, CAST(declared_value AS
 FROM conformed
 """
 
+_COMPAT_LATEST = BOUNDS + """,
+compat_changes AS (
+  SELECT DISTINCT l.* FROM parcel_log l, bounds b WHERE l.op IN (1, 2, 4) AND l.lsn >= b.c AND l.lsn <= b.u
+),
+compat_latest AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_id ORDER BY lsn DESC, seq DESC) AS r FROM compat_changes
+  ) WHERE r = 1
+),
+compat AS (
+  SELECT p.* FROM parcels p WHERE p.parcel_id NOT IN (SELECT parcel_id FROM compat_latest)
+  UNION ALL
+  SELECT """ + PARCEL_COLUMNS + """ FROM compat_latest
+  WHERE op <> 1 OR parcel_id NOT IN (SELECT parcel_id FROM parcels)
+)"""
+
+COMPAT_MERGE_DIFFERENCES_SQL = "WITH " + _COMPAT_LATEST + """,
+dflt AS (""" + MERGED_PARCELS_SQL + """)
+SELECT coalesce(d.parcel_id, c.parcel_id) AS parcel_id,
+       CASE WHEN c.parcel_id IS NULL THEN 'missing' WHEN d.parcel_id IS NULL THEN 'extra' ELSE 'changed' END
+         AS difference
+FROM dflt d FULL OUTER JOIN compat c ON c.parcel_id = d.parcel_id
+WHERE c.parcel_id IS NULL OR d.parcel_id IS NULL
+   OR """ + " OR ".join(f"d.{c.strip()} IS DISTINCT FROM c.{c.strip()}" for c in PARCEL_COLUMNS.split(",")[1:]) + """
+"""
+
 REPLICA_AS_OF_TIME = datetime(2026, 2, 15, 0, 0, 0)
 BUSIEST_PARCEL = 7000000001
 
@@ -385,3 +411,16 @@ def conform_types_double(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_to_catalog(t.parcels, catalog(t), "dbo", "parcels", decimals="double")
 
 
+
+
+def compat_merge_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parcels whose replica row would differ if the changes since the
+    checkpoint were merged in compatibility mode (both bounds inclusive,
+    deletes of unknown keys inserted) instead of the default way: 'extra'
+    rows only the compatibility merge keeps, 'missing' and 'changed' rows."""
+    t = tables(spark, base_dir)
+    lower, upper = parcel_bounds(t)
+    default = merge.merge_changes(t.parcels, _parcel_latest_in_range(t), PARCEL_KEYS)
+    compat_latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
+    compat = merge.merge_changes(t.parcels, compat_latest, PARCEL_KEYS, unmatched_delete="insert")
+    return history.reconcile(default, compat, PARCEL_KEYS)

@@ -84,3 +84,22 @@ def key_change_history(log: DataFrame, commits: DataFrame, key_col: str, key_val
     with_prev = with_previous(numbered, [tracked], row_no="version_no")
     timed = attach_commit_time(with_prev, commits)
     return timed.withColumn("version_no", F.col("version_no").cast("int"))
+
+
+def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose rows differ between two versions of a table.
+
+    ``difference`` is 'missing' (only in ``expected``), 'extra' (only in
+    ``actual``) or 'changed' (in both, some column differs, NULLs compared as
+    values). A full outer join on the key: both sides are shuffled once.
+    """
+    values = [c for c in expected.columns if c not in keys]
+    left = expected.select(*cols(keys), F.struct(*cols(values)).alias("_expected"), F.lit(True).alias("_in_e"))
+    right = actual.select(*cols(keys), F.struct(*cols(values)).alias("_actual"), F.lit(True).alias("_in_a"))
+    joined = left.join(right, keys, "full_outer")
+    difference = (
+        F.when(F.col("_in_a").isNull(), F.lit("missing"))
+        .when(F.col("_in_e").isNull(), F.lit("extra"))
+        .when(~F.col("_expected").eqNullSafe(F.col("_actual")), F.lit("changed"))
+    )
+    return joined.select(*cols(keys), difference.alias("difference")).where(F.col("difference").isNotNull())

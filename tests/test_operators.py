@@ -97,3 +97,14 @@ def test_registering_twice_adds_nothing(spark):
         ("C", "w.r.c", 1), ("b", "w.r.b", 1)]
     again = ctl.register_tables(spark, control.unionByName(first), candidates, "depot", "w.r.")
     assert again.count() == 0
+
+
+def test_reconcile_reports_missing_extra_and_changed_rows(spark):
+    from mirrorline.operators.history import reconcile
+
+    expected = spark.createDataFrame([(1, "a", None), (2, "b", 1), (3, None, None), (4, "d", 4)],
+                                     "k int, v string, w int")
+    actual = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, None, None), (5, "e", 5)],
+                                   "k int, v string, w int")
+    got = sorted((r["k"], r["difference"]) for r in reconcile(expected, actual, ["k"]).collect())
+    assert got == [(2, "changed"), (4, "missing"), (5, "extra")]
