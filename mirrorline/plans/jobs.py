@@ -16,7 +16,9 @@ row and the position bounds.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -38,6 +40,16 @@ from ..sources.staging import StagingTable
 
 ZERO_POSITION = bytes(10)
 
+# Control-table updates are read-modify-write of one versioned table, so runs
+# that share a control table take turns at that step (one lock per path).
+_CONTROL_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _control_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _CONTROL_LOCKS.setdefault(path, threading.Lock())
+
 
 class SyncRefused(RuntimeError):
     """The control table does not allow a run (busy, disabled, ambiguous or absent)."""
@@ -173,8 +185,9 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
     on_step("merged")
     staging.mark_applied(upper, end)
     on_step("stamped")
-    control = read_control(spark, spec)
-    store.write_version(_record(control, spec, start, end, upper), spec.control_path)
+    with _control_lock(spec.control_path):
+        control = read_control(spark, spec)
+        store.write_version(_record(control, spec, start, end, upper), spec.control_path)
     on_step("recorded")
     store.remove_own_folder(spark, batch_path)
     return store.read_current(spark, spec.replica_path)
@@ -226,8 +239,9 @@ def full_refresh(spark: SparkSession, spec: ReplicationSpec, start: datetime, en
     staging = staging_table(spark, spec)
     if staging.exists():
         staging.mark_applied(mark, end)
-    control = read_control(spark, spec)
-    store.write_version(_record(control, spec, start, end, mark), spec.control_path)
+    with _control_lock(spec.control_path):
+        control = read_control(spark, spec)
+        store.write_version(_record(control, spec, start, end, mark), spec.control_path)
     return store.read_current(spark, spec.replica_path)
 
 
@@ -311,31 +325,37 @@ OUTCOME_SCHEMA = "database_name string, table_name string, destination string, m
 
 def sync_registered(spark: SparkSession, control_path: str, marks: DataFrame,
                     spec_for: Callable[[ReplicationKey], ReplicationSpec | None],
-                    start: datetime, end: datetime) -> DataFrame:
-    """Run ``sync_table`` for every registered replication, one after another.
+                    start: datetime, end: datetime, parallelism: int = 1) -> DataFrame:
+    """Run ``sync_table`` for every registered replication.
 
     ``marks`` gives each logged table's high-water mark (``table_name``
     normalized, ``max_lsn``); ``spec_for`` builds the spec of a replication or
-    returns None when its source is not available. Runs are sequential
-    because they share the control table, which has one writer at a time.
-    Returns one row per replication with its mode and outcome; a refused or
-    failed run does not stop the others.
+    returns None when its source is not available. With ``parallelism`` above
+    one, replications are submitted from that many threads, so the Spark jobs
+    of different tables share the cluster; their control-table updates still
+    take turns. Returns one row per replication with its mode and outcome; a
+    refused run does not stop the others.
     """
     control = store.read_current(spark, control_path, CONTROL_SCHEMA)
     plan = classify_syncs(control, marks).select("database_name", "table_name", "destination", "mode").collect()
-    outcomes = []
-    for r in plan:
+
+    def run(r) -> tuple:
         key = ReplicationKey(r["database_name"], r["table_name"], r["destination"])
         row = (key.database_name, key.table_name, key.destination, r["mode"])
-        spec = spec_for(key) if r["mode"] in ("full", "incremental") else None
         if r["mode"] not in ("full", "incremental"):
-            outcomes.append((*row, f"refused: mode is {r['mode']}"))
-        elif spec is None:
-            outcomes.append((*row, "skipped: source not available"))
-        else:
-            try:
-                sync_table(spark, spec, start, end)
-                outcomes.append((*row, "synced"))
-            except SyncRefused as e:
-                outcomes.append((*row, f"refused: {e}"))
+            return (*row, f"refused: mode is {r['mode']}")
+        spec = spec_for(key)
+        if spec is None:
+            return (*row, "skipped: source not available")
+        try:
+            sync_table(spark, spec, start, end)
+            return (*row, "synced")
+        except SyncRefused as e:
+            return (*row, f"refused: {e}")
+
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            outcomes = list(pool.map(run, plan))
+    else:
+        outcomes = [run(r) for r in plan]
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
