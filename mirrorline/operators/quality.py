@@ -30,9 +30,21 @@ def validate_change_log(log: DataFrame, commits: DataFrame, keys: list[str],
     'unknown_commit' (no commit time for the lsn). Quarantined rows have the
     columns lsn, seq, op, the keys and reason, one row per distinct row and
     reason. Accepted rows pass unchanged.
+
+    One pass: rows are grouped by (lsn, seq, key) with the set of their
+    operations, which both removes repeats and shows whether a before-image
+    has its after-image; commit positions are joined once.
     """
     ident = ["lsn", "seq", "op", *keys]
-    rows = log.select(*cols(ident)).distinct()
+    group = ["lsn", "seq", *keys]
+    grouped = log.groupBy(*cols(group)).agg(F.collect_set(F.struct(F.col("op").alias("op"))).alias("_ops"))
+    rows = grouped.select(
+        *cols(group), F.explode("_ops").alias("_o"),
+        F.exists("_ops", lambda o: o["op"] == 4).alias("_has_after"),
+    ).select(*cols(group), F.col("_o.op").alias("op"), "_has_after")
+    known = commits.select(F.col("lsn").alias("_clsn")).distinct().withColumn("_known", F.lit(True))
+    rows = rows.join(known, rows["lsn"] == known["_clsn"], "left")
+
     bad_pos = (
         F.col("lsn").isNull() | F.col("seq").isNull()
         | (F.length("lsn") != position_bytes) | (F.length("seq") != position_bytes)
@@ -41,20 +53,13 @@ def validate_change_log(log: DataFrame, commits: DataFrame, keys: list[str],
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | col(k).isNull()
-    after = rows.where(F.col("op") == 4).select("lsn", "seq", *cols(keys)).distinct()
-    orphans = rows.where(F.col("op") == 3).join(after, ["lsn", "seq", *keys], "left_anti")
-    unknown = rows.where(F.col("lsn").isNotNull()).join(commits.select("lsn"), "lsn", "left_anti")
-
-    def tagged(df: DataFrame, reason: str) -> DataFrame:
-        return df.select(*cols(ident), F.lit(reason).alias("reason"))
-
-    quarantined = (
-        tagged(rows.where(bad_pos), "bad_position")
-        .unionByName(tagged(rows.where(bad_op), "bad_operation"))
-        .unionByName(tagged(rows.where(null_key), "null_key"))
-        .unionByName(tagged(orphans, "orphan_before_image"))
-        .unionByName(tagged(unknown, "unknown_commit"))
-    )
+    orphan = (F.col("op") == 3) & ~F.col("_has_after")
+    unknown = F.col("lsn").isNotNull() & F.col("_known").isNull()
+    checks = [(bad_pos, "bad_position"), (bad_op, "bad_operation"), (null_key, "null_key"),
+              (orphan, "orphan_before_image"), (unknown, "unknown_commit")]
+    reasons = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for c, name in checks]),
+                       lambda r: r.isNotNull())
+    quarantined = rows.select(*cols(ident), F.explode(reasons).alias("reason"))
     offending = quarantined.select(*cols(ident)).distinct()
     accepted = _anti_null_safe(log, offending, ident)
     return accepted, quarantined
