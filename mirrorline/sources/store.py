@@ -90,6 +90,20 @@ def read_current(spark: SparkSession, table_path: str, schema: StructType | None
     return spark.read.schema(known).parquet(path)
 
 
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """The committed version numbers of a table, oldest first."""
+    return [v for v, ok in _versions(spark, table_path) if ok]
+
+
+def read_version(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    """One committed version of a table, for audits and rolling back."""
+    if version not in committed_versions(spark, table_path):
+        raise FileNotFoundError(f"version {version} of {table_path} is not committed")
+    path = version_path(table_path, version)
+    known = _SCHEMAS.get(path)
+    return spark.read.schema(known).parquet(path) if known is not None else spark.read.parquet(path)
+
+
 def _next_version(spark: SparkSession, table_path: str) -> int:
     versions = _versions(spark, table_path)
     return (versions[-1][0] + 1) if versions else 1

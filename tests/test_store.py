@@ -34,3 +34,13 @@ def test_reading_a_missing_table_needs_a_schema(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.read_current(spark, str(tmp_path / "none"))
     assert store.read_current(spark, str(tmp_path / "none"), spark.createDataFrame([], "k int").schema).count() == 0
+
+
+def test_earlier_versions_stay_readable(spark, tmp_path):
+    path = str(tmp_path / "control")
+    for i in range(3):
+        store.replace_table(spark.createDataFrame([(i,)], "v int"), path)
+    assert store.committed_versions(spark, path) == [1, 2, 3]
+    assert [store.read_version(spark, path, n).first()[0] for n in (1, 2, 3)] == [0, 1, 2]
+    with pytest.raises(FileNotFoundError):
+        store.read_version(spark, path, 4)
