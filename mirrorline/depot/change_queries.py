@@ -15,7 +15,7 @@ from ..operators.latest import latest_by_position as _latest
 from ..operators.monitoring import high_water_marks
 from ..plans.jobs import ReplicationSpec, stage_changes as _stage
 from ..sources.scans import change_range_scan as _range_scan, snapshot_scan as _snapshot
-from . import MAIN, PARCEL_KEYS, STOP_KEYS, catalog, parcel_bounds, tables
+from . import MAIN, PARCEL_KEYS, STOP_KEYS, catalog, main_checkpoint, tables
 from .sql_parts import BOUNDS, CONFORMED_PARCELS, PARCEL_COLUMNS, RANGE_AND_LATEST, conformed_columns
 
 HIGH_WATER_MARK_SQL = """
@@ -222,8 +222,9 @@ def _log_columns(t) -> list[str]:
 
 
 def _parcel_range(t, include_lower: bool = False) -> DataFrame:
-    lower, upper = parcel_bounds(t)
-    return _range_scan(t.parcel_log, lower, upper, include_lower=include_lower, distinct=False)
+    # The upper bound is the log's own highest position, which admits every
+    # row of this export, so only the checkpoint bounds the read.
+    return _range_scan(t.parcel_log, main_checkpoint(t), None, include_lower=include_lower, distinct=False)
 
 
 def _parcel_latest_in_range(t) -> DataFrame:
@@ -262,8 +263,7 @@ def replay_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def replica_as_of_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """The replica as it stood at the main replication's checkpoint."""
     t = tables(spark, base_dir)
-    lower, _ = parcel_bounds(t)
-    return history.replay(t.parcels, t.parcel_log, PARCEL_KEYS, upper=lower)
+    return history.replay(t.parcels, t.parcel_log, PARCEL_KEYS, upper=main_checkpoint(t))
 
 
 def replica_as_of_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,16 +342,14 @@ def merge_changes_composite(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_range_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct changes in (checkpoint, high-water mark], no before-images."""
     t = tables(spark, base_dir)
-    lower, upper = parcel_bounds(t)
-    return _range_scan(t.parcel_log, lower, upper)
+    return _range_scan(t.parcel_log, main_checkpoint(t), None)
 
 
 def change_range_scan_inclusive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The compatibility range read: both bounds inclusive, so changes at the
     checkpoint are read again."""
     t = tables(spark, base_dir)
-    lower, upper = parcel_bounds(t)
-    return _range_scan(t.parcel_log, lower, upper, include_lower=True)
+    return _range_scan(t.parcel_log, main_checkpoint(t), None, include_lower=True)
 
 
 def dedupe_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,8 +387,7 @@ def stage_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One run's staging rows: the last change per parcel since the
     checkpoint, conformed to replica types, with commit time."""
     t = tables(spark, base_dir)
-    lower, upper = parcel_bounds(t)
-    return _stage(_main_spec(t), lower, upper)
+    return _stage(_main_spec(t), main_checkpoint(t), None)
 
 
 def snapshot_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -419,7 +416,6 @@ def compat_merge_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     deletes of unknown keys inserted) instead of the default way: 'extra'
     rows only the compatibility merge keeps, 'missing' and 'changed' rows."""
     t = tables(spark, base_dir)
-    lower, upper = parcel_bounds(t)
     default = merge.merge_changes(t.parcels, _parcel_latest_in_range(t), PARCEL_KEYS)
     compat_latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
     compat = merge.merge_changes(t.parcels, compat_latest, PARCEL_KEYS, unmatched_delete="insert")

@@ -3,6 +3,7 @@
 import os
 
 from mirrorline.depot import change_queries, staging_queries
+from mirrorline.sources.scans import change_range_scan
 
 
 def plan_text(df) -> str:
@@ -10,9 +11,11 @@ def plan_text(df) -> str:
 
 
 def test_range_filter_reaches_the_parquet_scan(spark, sf001):
-    plan = plan_text(change_queries.change_range_scan(spark, sf001))
-    assert "PushedFilters: [IsNotNull(lsn), GreaterThan(lsn," in plan or "GreaterThan(lsn" in plan
-    assert "LessThanOrEqual(lsn" in plan
+    log = spark.read.parquet(os.path.join(sf001, "parcel_log.parquet"))
+    plan = plan_text(change_range_scan(log, bytes(10), b"\xff" * 10))
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line][0]
+    assert "GreaterThan(lsn" in pushed and "LessThanOrEqual(lsn" in pushed
+    assert "GreaterThan(lsn" in plan_text(change_queries.change_range_scan(spark, sf001))
 
 
 def test_last_change_is_reduced_before_the_shuffle(spark, sf001):
