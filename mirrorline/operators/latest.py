@@ -12,26 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import cols
+from ..functions.names import key_expressions
 
 
-def top_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each key under ``order``; the rank column is dropped."""
+def top_per_key(df: DataFrame, keys: list[str], order: list[Column], collation: str = "binary") -> DataFrame:
+    """The first row of each key under ``order``; the rank column is dropped.
+
+    ``collation="case_insensitive"`` treats text keys that differ only in case
+    or trailing blanks as one key.
+    """
     if not keys:
         raise ValueError("keys must name at least one column")
-    w = Window.partitionBy(*cols(keys)).orderBy(*order)
+    w = Window.partitionBy(*key_expressions(df, keys, collation)).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_by_position(changes: DataFrame, keys: list[str], position: str = "lsn", seq: str = "seq",
-                       extra_order: list[Column] | None = None) -> DataFrame:
+                       extra_order: list[Column] | None = None, collation: str = "binary") -> DataFrame:
     """The change with the greatest (position, seq) per key, deletes included.
 
     Positions compare as unsigned bytes. ``extra_order`` breaks remaining ties.
     Exact repeated rows need no dedupe first: any copy is the same row.
     """
     order = [F.col(position).desc_nulls_last(), F.col(seq).desc_nulls_last()] + list(extra_order or [])
-    return top_per_key(changes, keys, order)
+    return top_per_key(changes, keys, order, collation)
 
 
 def latest_by_commit_time(pending: DataFrame, keys: list[str], tie_break: list[str] | tuple[str, ...] = ("lsn", "seq"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.names import cols
+from ..functions.names import cols, key_expressions
 from ..sources.scans import OP_DELETE
 
 UNMATCHED_DELETE_MODES = ("ignore", "insert")
@@ -59,7 +59,8 @@ def merge_inserts(target: DataFrame, changes: DataFrame, keys: list[str], op: st
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: str = "op",
-                  unmatched_delete: str = "ignore", broadcast: bool | None = None) -> DataFrame:
+                  unmatched_delete: str = "ignore", broadcast: bool | None = None,
+                  collation: str = "binary") -> DataFrame:
     """The replica after applying ``changes``: deletes remove, upserts replace
     every column or insert; keys without changes keep their row.
 
@@ -69,10 +70,14 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
     changed keys to every task so the replica is never shuffled; use it when
     the change set's size is known to be small. ``None`` leaves the choice to
     adaptive execution, which measures the change set at run time.
+    ``collation="case_insensitive"`` matches text keys that differ only in
+    case or trailing blanks (reduce the changes with the same collation).
     """
     _check(keys)
     if unmatched_delete not in UNMATCHED_DELETE_MODES:
         raise ValueError(f"unmatched_delete must be one of {UNMATCHED_DELETE_MODES}")
+    if collation != "binary":
+        return _merge_collated(target, changes, keys, op, unmatched_delete, broadcast, collation)
     names = target.columns
     kept = target.join(_keys_of(changes, keys, broadcast), keys, "left_anti").select(*cols(names))
     upserts = changes.where(F.col(op) != OP_DELETE).select(*cols(names))
@@ -85,3 +90,19 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], op: st
         )
         out = out.unionByName(revived)
     return out
+
+
+def _merge_collated(target: DataFrame, changes: DataFrame, keys: list[str], op: str, unmatched_delete: str,
+                    broadcast: bool | None, collation: str) -> DataFrame:
+    """``merge_changes`` with keys compared under ``collation``: the matching
+    key values are computed once on each side and joined on."""
+    names = target.columns
+    match = [f"_match{i}" for i in range(len(keys))]
+    t = target.select("*", *[e.alias(m) for e, m in zip(key_expressions(target, keys, collation), match)])
+    c = changes.select("*", *[e.alias(m) for e, m in zip(key_expressions(changes, keys, collation), match)])
+    kept = t.join(_keys_of(c, match, broadcast), match, "left_anti").select(*cols(names))
+    out = kept.unionByName(c.where(F.col(op) != OP_DELETE).select(*cols(names)))
+    if unmatched_delete == "insert":
+        revived = c.where(F.col(op) == OP_DELETE).join(t.select(*match), match, "left_anti").select(*cols(names))
+        out = out.unionByName(revived)
+    return out

@@ -66,6 +66,8 @@ class ReplicationSpec:
     export was taken at; a live source needs none. ``oldest_retained`` is the
     oldest position the log still holds: a checkpoint below it means changes
     were purged unread, and the run fails instead of missing them.
+    ``key_collation="case_insensitive"`` matches text keys as a
+    case-insensitive source does.
     """
 
     key: ReplicationKey
@@ -85,6 +87,7 @@ class ReplicationSpec:
     broadcast_changes: bool | None = None
     control_row: Column | None = field(default=None, repr=False)
     oldest_retained: bytes | None = None
+    key_collation: str = "binary"
 
     @property
     def schema_name(self) -> str:
@@ -119,7 +122,7 @@ def stage_changes(spec: ReplicationSpec, lower: bytes | None, upper: bytes | Non
     source_types = catalog_types(spec.catalog, spec.schema_name, spec.table_name)
     columns = [c for c in spec.log.columns if c in source_types]
     changes = change_range_scan(spec.log, lower, upper, include_lower=spec.include_lower, distinct=False)
-    latest = latest_by_position(changes, keys)
+    latest = latest_by_position(changes, keys, collation=spec.key_collation)
     if spec.commits is not None:
         latest = attach_commit_time(latest, spec.commits)
     else:
@@ -128,11 +131,11 @@ def stage_changes(spec: ReplicationSpec, lower: bytes | None, upper: bytes | Non
     return conform_types(staged, source_types, spec.decimals)
 
 
-def _winners(candidates: DataFrame, keys: list[str], order: str) -> DataFrame:
+def _winners(candidates: DataFrame, keys: list[str], order: str, collation: str) -> DataFrame:
     by_position = [F.col("lsn").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col("_new").desc()]
     if order == "commit_time":
         by_position = [F.col("change_datetime").desc_nulls_last()] + by_position
-    return top_per_key(candidates, keys, by_position)
+    return top_per_key(candidates, keys, by_position, collation)
 
 
 def merge_pending(spark: SparkSession, spec: ReplicationSpec, upper: bytes | None,
@@ -150,10 +153,10 @@ def merge_pending(spark: SparkSession, spec: ReplicationSpec, upper: bytes | Non
     candidates = pend.withColumn("_new", F.lit(0))
     if new_rows is not None:
         candidates = candidates.unionByName(new_rows.withColumn("_new", F.lit(1)))
-    winners = _winners(candidates, keys, spec.pending_order)
+    winners = _winners(candidates, keys, spec.pending_order, spec.key_collation)
     changes = winners.select(*cols(replica.columns), F.col("cdc_operation").alias("_op"))
     return merge_changes(replica, changes, keys, op="_op", unmatched_delete=spec.unmatched_delete,
-                         broadcast=spec.broadcast_changes)
+                         broadcast=spec.broadcast_changes, collation=spec.key_collation)
 
 
 def _noop(step: str) -> None:

@@ -108,3 +108,20 @@ def test_reconcile_reports_missing_extra_and_changed_rows(spark):
                                    "k int, v string, w int")
     got = sorted((r["k"], r["difference"]) for r in reconcile(expected, actual, ["k"]).collect())
     assert got == [(2, "changed"), (4, "missing"), (5, "extra")]
+
+
+def test_case_insensitive_keys_match_like_the_source(spark):
+    from mirrorline.operators.latest import latest_by_position
+    from mirrorline.operators.merge import merge_changes
+
+    target = spark.createDataFrame([("ABC", 1), ("xyz", 2)], "code string, n int")
+    log = spark.createDataFrame([
+        (sc.pos(1), sc.pos(1), 4, "abc ", 10), (sc.pos(2), sc.pos(1), 4, "Abc", 11),
+        (sc.pos(3), sc.pos(1), 1, "XYZ", 2), (sc.pos(4), sc.pos(1), 2, "new", 5),
+    ], "lsn binary, seq binary, op int, code string, n int")
+    latest = latest_by_position(log, ["code"], collation="case_insensitive")
+    assert latest.count() == 3
+    merged = merge_changes(target, latest.select("code", "n", "op"), ["code"], collation="case_insensitive")
+    assert sorted(merged.collect()) == [("Abc", 11), ("new", 5)]
+    binary = merge_changes(target, latest_by_position(log, ["code"]).select("code", "n", "op"), ["code"])
+    assert sorted(binary.collect()) == [("ABC", 1), ("Abc", 11), ("abc ", 10), ("new", 5), ("xyz", 2)]
