@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
+    """A fresh, uniquely named folder path under the checkpoint root for one
+    run; Spark's writers create it on first write, on any file system."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return root.rstrip("/") + f"/{label}-{uuid.uuid4().hex[:12]}"
