@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exact_search import exact_top_k
 from .languages import language_of, train_language_model
+from .licenses import licenses_in
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_classes
+from .neighbours import nearest_neighbours
 from .packing import pack_sequences, tokenized_pieces
+from .pages import main_text_of
 from .passages import remove_repeated_passages
 from .repeats import removed_length
 from .tables import read_table
@@ -65,3 +69,34 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = remove_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "passages.n_words", removed_length(F.col("passages.removed")).alias("n_removed"),
                        F.sha2("passages.kept_text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", main_text_of("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it names them first and last."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", licenses_in("text").alias("found"))
+    starts = F.transform("found.exact", lambda x: x["start"])
+    exact = F.transform("found.exact", lambda x: x["label"])
+    every = F.concat(exact, F.transform("found.fuzzy", lambda x: x["label"]))
+    best = F.array_max(F.transform("found.fuzzy", lambda x: x["similarity"]))
+    return docs.select(
+        "doc_id", "found.n_words", F.size("found.exact").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(exact)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(every)), ",").alias("labels"),
+        F.when(F.size("found.exact") > 0, 1.0).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def best_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest integer inner product for every twentieth one."""
+    return exact_top_k(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
