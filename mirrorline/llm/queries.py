@@ -14,6 +14,7 @@ from .neighbours import nearest_neighbours
 from .packing import pack_sequences, tokenized_pieces
 from .pages import main_text_of
 from .passages import remove_repeated_passages
+from .repeated_bytes import remove_repeated_bytes
 from .repeats import removed_length
 from .tables import read_table
 
@@ -100,3 +101,11 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 embeddings with the highest integer inner product for every twentieth one."""
     return exact_top_k(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_byte_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    docs = remove_repeated_bytes(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "repeats.n_bytes", removed_length(F.col("repeats.removed")).alias("n_removed"),
+                       F.size("repeats.removed").cast("long").alias("n_spans"),
+                       F.sha2("repeats.kept", 256).alias("kept_sha256"))

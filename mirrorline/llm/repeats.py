@@ -25,7 +25,7 @@ LOWEST = -(1 << 63)
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
     if len(_powers.get("base", ())) < n:
         size = max(1 << 17, 1 << n.bit_length())
@@ -39,7 +39,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hashes of ``text[start:end]``, each from two sums over the whole text."""
     data = np.frombuffer(text, np.uint8)
-    powers, inverses = _power_table(len(data) + 1)
+    powers, inverses = power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers[:-1], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
