@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from ..functions.positions import position_literal
 from ..functions.timestamps import seconds_between
 
 CONTROL_SCHEMA = StructType([
@@ -133,28 +132,31 @@ RUNS_SCHEMA = ("database_name string, table_name string, destination string, eve
 def record_syncs(control: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply a table of run events to the control table in one pass.
 
-    ``runs`` has one row per replication and event: ``event`` 'start' claims
-    the key's active, idle rows (start stamped, end cleared); 'finish' closes
-    its active, open rows (end stamped, checkpoint moved to ``position``).
-    Keys are matched in normalized form; a key with several events in the
-    table is rejected rather than applied in an arbitrary order.
+    ``runs`` has one row per event: ``event`` 'start' claims the key's active,
+    idle rows (start stamped, end cleared); 'finish' closes its active, open
+    rows (end stamped, checkpoint moved to ``position``, never back). Keys are
+    matched in normalized form. Several events of a key apply in the order of
+    their times, a start before a finish of the same time.
     """
-    ev = runs.select(*normalized_key(), "event", "at", "position")
-    dup = ev.groupBy("k_database_name", "k_table_name", "k_destination").count().where(F.col("count") > 1)
-    ev = ev.join(dup, ["k_database_name", "k_table_name", "k_destination"], "left_anti")
-    keyed = control.select("*", *normalized_key())
-    joined = keyed.join(ev, ["k_database_name", "k_table_name", "k_destination"], "left")
-    active = F.col("active") == 1
-    start = (F.col("event") == "start") & active & F.col("last_sync_end").isNotNull()
-    finish = (F.col("event") == "finish") & active & F.col("last_sync_end").isNull()
-    return joined.select(
-        "database_name", "table_name",
-        F.when(finish, F.col("position")).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
-        "destination", "active",
-        F.when(start, F.col("at")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
-        F.when(start, F.lit(None).cast("timestamp_ntz")).when(finish, F.col("at"))
-        .otherwise(F.col("last_sync_end")).alias("last_sync_end"),
-    )
+    keys = ["k_database_name", "k_table_name", "k_destination"]
+    events = runs.select(*normalized_key(), F.struct("at", (F.col("event") == "finish").alias("finish"), "position")
+                         .alias("e")).groupBy(*keys).agg(F.array_sort(F.collect_list("e")).alias("events"))
+    joined = control.select("*", *normalized_key()).join(events, keys, "left")
+
+    def state(position: Column, start: Column, end: Column) -> Column:
+        return F.struct(position.cast("binary").alias("lsn"), start.cast("timestamp_ntz").alias("start"),
+                        end.cast("timestamp_ntz").alias("end"))
+
+    def apply(s: Column, e: Column) -> Column:
+        opened = state(s["lsn"], e["at"], F.lit(None))
+        closed = state(F.greatest(s["lsn"], e["position"]), s["start"], e["at"])
+        return F.when(~e["finish"] & s["end"].isNotNull(), opened).when(e["finish"] & s["end"].isNull(), closed).otherwise(s)
+
+    before = state(F.col("last_lsn_synced"), F.col("last_sync_start"), F.col("last_sync_end"))
+    after = F.when((F.col("active") == 1) & F.col("events").isNotNull(), F.aggregate("events", before, apply)).otherwise(before)
+    return joined.withColumn("after", after).select(
+        "database_name", "table_name", F.col("after.lsn").alias("last_lsn_synced"), "destination", "active",
+        F.col("after.start").alias("last_sync_start"), F.col("after.end").alias("last_sync_end"))
 
 
 def _runs(spark: SparkSession, key: ReplicationKey, event: str, at: datetime, position: bytes | None) -> DataFrame:
@@ -174,21 +176,6 @@ def record_sync_finish(control: DataFrame, key: ReplicationKey, end: datetime, p
     return record_syncs(control, _runs(control.sparkSession, key, "finish", end, position))
 
 
-def record_sync(control: DataFrame, key: ReplicationKey, start: datetime, end: datetime,
-                position: bytes | None) -> DataFrame:
-    """Record a finished run in one write: the key's active row gets the new
-    checkpoint, start and end. Recording start and finish together means a
-    failed run leaves the row idle, so a retry needs no repair."""
-    row = matches_key(key) & (F.col("active") == 1)
-    return control.select(
-        "database_name", "table_name",
-        F.when(row, position_literal(position)).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
-        "destination", "active",
-        F.when(row, F.lit(start).cast("timestamp_ntz")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
-        F.when(row, F.lit(end).cast("timestamp_ntz")).otherwise(F.col("last_sync_end")).alias("last_sync_end"),
-    )
-
-
 def checkpoint_of(control: DataFrame, where: Column) -> bytes | None:
     """The checkpoint of the single control row selected by ``where``.
 
@@ -270,6 +257,6 @@ def rows_with_logs(control: DataFrame, logs: dict[str, str]) -> DataFrame:
 __all__ = [
     "CONTROL_SCHEMA", "CONTROL_COLUMNS", "MODES", "ReplicationKey", "classify_syncs", "record_syncs",
     "RUNS_SCHEMA", "record_sync_start",
-    "record_sync_finish", "record_sync", "checkpoint_of", "active_row", "stale_runs", "register_tables",
+    "record_sync_finish", "checkpoint_of", "active_row", "stale_runs", "register_tables",
     "rows_with_logs", "normalized_key", "matches_key",
 ]

@@ -12,7 +12,7 @@ from ..functions.positions import position_literal
 from ..functions.timestamps import seconds_between, truncate_ntz
 from .control import rows_with_logs
 from .history import change_rows
-from .ordering import number_in_order, with_previous
+from .ordering import number_in_order, running_totals, with_previous
 
 
 def high_water_marks(logs: dict[str, DataFrame], position: str = "lsn") -> DataFrame:
@@ -27,41 +27,39 @@ def _distinct_changes(log: DataFrame, keys: list[str]) -> DataFrame:
     return change_rows(log).select("lsn", "seq", "op", *keys).distinct()
 
 
-# Checkpoints compared with a log in one broadcast; more are taken in chunks.
-CHECKPOINTS_PER_BROADCAST = 1000
-
-
 def sync_backlog(control: DataFrame, logs: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """Per active control row with a checkpoint and a logged table: the number
     of distinct changes after the checkpoint and of distinct keys among them.
 
-    ``logs`` maps a normalized table name ('dbo.parcels') to (log, keys). The
-    metrics are computed once per distinct (table, checkpoint) and joined back,
-    so repeated control rows are kept without repeating the work. Only the
-    log's tail above the lowest checkpoint is read (the bound reaches the
-    scan); it is compared with the table's checkpoints, which are broadcast
-    in chunks of at most ``CHECKPOINTS_PER_BROADCAST``.
+    ``logs`` maps a normalized table name ('dbo.parcels') to (log, keys). Only
+    the log's tail above the lowest checkpoint is read (the bound reaches the
+    scan). Changes are counted per position, and keys at their highest one.
+    Running totals from the newest position back give, at each checkpoint,
+    what lies after it, so the work does not depend on how many there are.
     """
-    labels = {t: t for t in logs}
-    rows = rows_with_logs(control, labels)
-    found = rows.select("log", "last_lsn_synced").distinct().collect()
+    rows = rows_with_logs(control, {t: t for t in logs})
+    lowest = {r[0]: bytes(r[1]) for r in rows.groupBy("log").agg(F.min("last_lsn_synced")).collect()}
     spark = control.sparkSession
     parts = []
     for table, (log, keys) in logs.items():
-        ckpts = sorted(bytes(r[1]) for r in found if r[0] == table)
-        if not ckpts:
+        if table not in lowest:
             continue
-        tail = _distinct_changes(log.where(F.col("lsn") > position_literal(ckpts[0])), keys)
-        for i in range(0, len(ckpts), CHECKPOINTS_PER_BROADCAST):
-            chunk = spark.createDataFrame([(table, bytearray(c)) for c in ckpts[i:i + CHECKPOINTS_PER_BROADCAST]],
-                                          "log string, _ckpt binary")
-            behind = tail.join(F.broadcast(chunk), F.col("lsn") > F.col("_ckpt"))
-            parts.append(
-                behind.groupBy("log", "_ckpt").agg(
-                    F.count(F.lit(1)).alias("pending_changes"),
-                    F.countDistinct(*cols(keys)).alias("pending_keys"),
-                )
-            )
+        tail = _distinct_changes(log.where(F.col("lsn") > position_literal(lowest[table])), keys)
+        newest = tail.groupBy(*cols(keys)).agg(F.max("lsn").alias("at"))
+        zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+        marks = rows.where(F.col("log") == table).select(F.col("last_lsn_synced").alias("at")).distinct()
+        counted = (
+            tail.select(F.col("lsn").alias("at"), one.alias("changes"), zero.alias("keys"), F.lit(False).alias("mark"))
+            .unionByName(newest.select("at", zero.alias("changes"), one.alias("keys"), F.lit(False).alias("mark")))
+            .unionByName(marks.select("at", zero.alias("changes"), zero.alias("keys"), F.lit(True).alias("mark")))
+            .groupBy("at").agg(F.sum("changes").alias("changes"), F.sum("keys").alias("keys"), F.max("mark").alias("mark"))
+            .select("at", "mark", "changes", "keys", F.col("changes").alias("own_changes"), F.col("keys").alias("own_keys"))
+        )
+        totals = running_totals(counted, [F.col("at").desc()], ["changes", "keys"])
+        parts.append(totals.where("mark").select(
+            F.lit(table).alias("log"), F.col("at").alias("_ckpt"),
+            (F.col("changes") - F.col("own_changes")).alias("pending_changes"),
+            (F.col("keys") - F.col("own_keys")).alias("pending_keys")))
     if not parts:
         parts = [spark.createDataFrame([], "log string, _ckpt binary, pending_changes bigint, pending_keys bigint")]
     metrics = reduce(DataFrame.unionByName, parts)

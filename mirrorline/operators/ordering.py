@@ -39,6 +39,21 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "row_no",
     )
 
 
+def running_totals(df: DataFrame, order: list[Column], columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Replace each of ``columns`` by its running total in ``order``, which must be unique."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        "_part", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumns({c: F.sum(c).over(within) + F.col(f"_{c}") for c in columns})
+            .drop("_part", *[f"_{c}" for c in columns]))
+
+
 def with_previous(numbered: DataFrame, columns: list[str], row_no: str = "row_no",
                   prefix: str = "previous_") -> DataFrame:
     """Add the previous row's ``columns`` (by ``row_no``) as ``previous_<c>``;

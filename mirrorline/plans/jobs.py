@@ -180,13 +180,13 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
     batch = _written(spark, stage_changes(spec, lower, upper), batch_path)
     if not staging.exists():
         staging.schema = batch.schema
-    before = staging.pending()
-    staging.append(batch)
+    before = staging.batches()
+    own = staging.append(batch)
     on_step("staged")
-    merged = merge_pending(spark, spec, upper, new_rows=batch, pending=before)
+    merged = merge_pending(spark, spec, upper, new_rows=batch, pending=staging.pending(before))
     store.write_version(merged, spec.replica_path)
     on_step("merged")
-    staging.mark_applied(upper, end)
+    staging.mark_applied(upper, end, [*before, own])
     on_step("stamped")
     with _control_lock(spec.control_path):
         control = read_control(spark, spec)
@@ -205,10 +205,13 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def _record(control: DataFrame, spec: ReplicationSpec, start: datetime, end: datetime,
             position: bytes | None) -> DataFrame:
+    """The control table after a run. A checkpoint never moves back, so a run
+    over an empty or shortened log leaves it where it was."""
     row = spec.row_selector()
+    reached = F.greatest(F.col("last_lsn_synced"), position_literal(position).cast("binary"))
     return control.select(
         "database_name", "table_name",
-        F.when(row, position_literal(position)).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
+        F.when(row, reached).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
         "destination", "active",
         F.when(row, F.lit(start).cast("timestamp_ntz")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
         F.when(row, F.lit(end).cast("timestamp_ntz")).otherwise(F.col("last_sync_end")).alias("last_sync_end"),
@@ -217,10 +220,15 @@ def _record(control: DataFrame, spec: ReplicationSpec, start: datetime, end: dat
 
 def apply_pending(spark: SparkSession, spec: ReplicationSpec, applied_at: datetime,
                   upper: bytes | None = None) -> DataFrame:
-    """Merge every pending staged row (up to ``upper``) and stamp them."""
-    merged = merge_pending(spark, spec, upper)
+    """Merge every pending staged row (up to ``upper``) and stamp them.
+
+    Rows staged while this runs stay pending.
+    """
+    staging = staging_table(spark, spec)
+    batches = staging.batches()
+    merged = merge_pending(spark, spec, upper, pending=staging.pending(batches))
     store.write_version(merged, spec.replica_path)
-    staging_table(spark, spec).mark_applied(upper, applied_at)
+    staging.mark_applied(upper, applied_at, batches)
     return store.read_current(spark, spec.replica_path)
 
 
@@ -337,7 +345,7 @@ def sync_registered(spark: SparkSession, control_path: str, marks: DataFrame,
     one, replications are submitted from that many threads, so the Spark jobs
     of different tables share the cluster; their control-table updates still
     take turns. Returns one row per replication with its mode and outcome; a
-    refused run does not stop the others.
+    refused or failed run does not stop the others.
     """
     control = store.read_current(spark, control_path, CONTROL_SCHEMA)
     plan = classify_syncs(control, marks).select("database_name", "table_name", "destination", "mode").collect()
@@ -355,6 +363,8 @@ def sync_registered(spark: SparkSession, control_path: str, marks: DataFrame,
             return (*row, "synced")
         except SyncRefused as e:
             return (*row, f"refused: {e}")
+        except Exception as e:  # one broken table must not hide the outcomes of the others
+            return (*row, f"failed: {str(e).splitlines()[0] if str(e) else type(e).__name__}")
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -143,7 +143,7 @@ def stream_stage_changes(changes: DataFrame, commits: DataFrame, staging_path: s
         table = StagingTable(spark, staging_path)
         if not table.exists():
             table.schema = staged.schema
-        table.append(staged)
+        table.append(staged, f"stream-{batch_id:012d}")  # a repeated micro-batch replaces itself
 
     return (
         changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)

@@ -32,7 +32,7 @@ def test_run_events_start_and_finish_in_one_pass(spark):
         ("db", "a", bytearray(sc.pos(1)), "d.a", 1, T0, T0),      # idle: claimed by 'start'
         ("DB ", "dbo.A", bytearray(sc.pos(1)), "d.a", 0, T0, T0),  # inactive copy: untouched
         ("db", "b", bytearray(sc.pos(1)), "d.b", 1, T0, None),     # open: closed by 'finish'
-        ("db", "c", bytearray(sc.pos(1)), "d.c", 1, T0, T0),       # two events: rejected
+        ("db", "c", bytearray(sc.pos(1)), "d.c", 1, T0, T0),       # both: claimed, then closed
         (None, "a", None, "d.a", 1, None, None),                  # NULL part: matches no key
     ], ctl.CONTROL_SCHEMA)
     at = dt.datetime(2026, 4, 1)
@@ -45,7 +45,8 @@ def test_run_events_start_and_finish_in_one_pass(spark):
     assert out[("db", "a")]["last_sync_start"] == at and out[("db", "a")]["last_sync_end"] is None
     assert out[("DB ", "dbo.A")]["last_sync_start"] == T0
     assert out[("db", "b")]["last_sync_end"] == at and bytes(out[("db", "b")]["last_lsn_synced"]) == bytes(sc.pos(9))
-    assert out[("db", "c")]["last_sync_end"] == T0
+    assert out[("db", "c")]["last_sync_start"] == out[("db", "c")]["last_sync_end"] == at
+    assert bytes(out[("db", "c")]["last_lsn_synced"]) == bytes(sc.pos(9))
     assert out[(None, "a")]["last_sync_start"] is None
 
 
@@ -71,19 +72,18 @@ def test_validation_quarantines_bad_rows_and_passes_the_rest(spark):
     assert sorted(r["v"] for r in accepted.collect()) == ["ok", "ok"]
 
 
-def test_backlog_is_the_same_in_small_checkpoint_chunks(spark, monkeypatch):
+def test_backlog_counts_changes_and_keys_after_each_checkpoint(spark):
     log = sc.change_log(spark).withColumnRenamed("Id", "k")
     control = spark.createDataFrame(
-        [("db", "t", bytearray(sc.pos(i)), "d.t", 1, T0, T0) for i in range(0, 5)]
+        [("db", "t", bytearray(sc.pos(i)), "d.t", 1, T0, T0) for i in range(0, 6)]
         + [("db", "t", bytearray(sc.pos(2)), "d.t2", 1, T0, T0)],
         ctl.CONTROL_SCHEMA)
-    whole = sorted(monitoring.sync_backlog(control, {"dbo.t": (log, ["k"])}).collect())
-    monkeypatch.setattr(monitoring, "CHECKPOINTS_PER_BROADCAST", 2)
-    chunked = sorted(monitoring.sync_backlog(control, {"dbo.t": (log, ["k"])}).collect())
-    assert whole == chunked
-    counts = {bytes(r["last_lsn_synced"]): (r["pending_changes"], r["pending_keys"]) for r in whole}
-    assert counts[bytes(sc.pos(0))] == (4, 3) and counts[bytes(sc.pos(4))] == (0, 0)
-    assert len(whole) == 6
+    found = monitoring.sync_backlog(control, {"dbo.t": (log, ["k"])}).collect()
+    assert len(found) == 7
+    waiting = {bytes(r["last_lsn_synced"]): (r["pending_changes"], r["pending_keys"]) for r in found}
+    # Keys 7 and 1 change once, at 1 and 2; key 2 changes at 3 and 4.
+    expected = {0: (4, 3), 1: (3, 2), 2: (2, 1), 3: (1, 1), 4: (0, 0), 5: (0, 0)}
+    assert waiting == {bytes(sc.pos(i)): n for i, n in expected.items()}
 
 
 def test_registering_twice_adds_nothing(spark):
