@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .repeats import span_hashes
-from .tables import written
+from .tables import fresh, written
 
 CHUNK = 4096  # n-grams that are compared at once
 SIGNATURE_TYPE = pa.struct([("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -175,10 +175,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     stays, because nothing is known to repeat it.
     """
     classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
-    kept = classes.where(F.col(id_col) == F.col("class_id")).groupBy(F.col(id_col).alias("kept_id")).agg(
-        F.count("*").alias("kept_rows"))
-    kept = written(kept, "kept")
-    joined = docs.join(kept, docs[id_col] == kept["kept_id"])
-    single = joined.where("kept_rows = 1").select(*[docs[c] for c in docs.columns])
-    repeated = joined.where("kept_rows > 1").select(*[docs[c] for c in docs.columns]).dropDuplicates([id_col, text_col])
-    return single.unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))
+    kept = written(classes.where(F.col(id_col) == F.col("class_id")).select(F.col(id_col).alias("kept_id")).distinct(),
+                   "kept")
+    once = fresh(docs.columns, "once")
+    same_row = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.lit(0))
+    joined = docs.join(kept, docs[id_col] == kept["kept_id"], "left_semi").withColumn(once, F.row_number().over(same_row))
+    return joined.where(F.col(once) == 1).drop(once).unionByName(docs.where(F.col(id_col).isNull()))
