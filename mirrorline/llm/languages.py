@@ -93,7 +93,8 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (rows.select("id", "lang").distinct().withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= texts_per_language).select("id", "lang"))
-    sample = rows.join(chosen, ["id", "lang"], "left_semi").select("lang", "text")
+    # The chosen ids are as few as the texts per language allow, so they fit a broadcast.
+    sample = rows.join(F.broadcast(chosen), ["id", "lang"], "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, scripts = _letters_and_scripts()
@@ -179,4 +180,5 @@ def language_of(text: Column | str, model: LanguageModel, switch_penalty: float
     def label(texts: pa.Array) -> pa.Array:
         return pa.array([label_text(x, model, switch_penalty) for x in texts.to_pylist()], RESULT_TYPE)
 
-    return label(text)
+    # Spark would label a text again for each filter and column that uses the result.
+    return label.asNondeterministic()(text)
