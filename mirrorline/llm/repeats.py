@@ -102,8 +102,8 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) ->
 
 def with_repeats(docs: DataFrame, hashes: Callable[[bytes], np.ndarray], result: Callable[[bytes, np.ndarray], dict],
                  result_type: pa.DataType, result_sql: str, result_col: str, bytes_per_hash: float,
-                 id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20,
-                 bucket_hashes: int = 2_000_000) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20,
+                 bucket_hashes: int = 1_000_000) -> DataFrame:
     """Add the struct ``result_col`` to each row.
 
     ``hashes`` gives the hash of each window of a text (UTF-8 bytes; null is
