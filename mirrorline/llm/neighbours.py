@@ -143,7 +143,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
     trial = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(calibration_queries)
     block = packed(trial.withColumn("all", F.lit(0)), "all").select(F.col("ids").alias("query_ids"),
                                                                   F.col("vectors").alias("query_vectors"))
-    against = candidates.withColumn("all", F.lit(0)).join(block.withColumn("all", F.lit(0)), "all").drop("all")
+    against = candidates.withColumn("all", F.lit(0)).join(F.broadcast(block.withColumn("all", F.lit(0))), "all").drop("all")
     truth = _top(against.mapInArrow(lambda b: _compare(b, k), MATCH_SCHEMA), k).join(
         indexed.select("id", "leaf").dropDuplicates(["id"]), "id").select("query_id", "leaf").toPandas()
     order = {r["id"]: np.argsort(best_bins(root, np.array(r["v"]), leaves)) for r in trial.collect()}

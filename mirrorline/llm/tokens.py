@@ -13,7 +13,7 @@ import tiktoken
 #: How the byte-level vocabulary cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 
 #: A blank between other white space (or at the end) belongs to a longer run, so cutting there changes ids.
 _BLANK_IN_RUN = re.compile(r"\s (?:\s|$)")
