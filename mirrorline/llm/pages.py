@@ -136,8 +136,12 @@ class Flattener(HTMLParser):
 
 def main_text(html: str | None) -> str:
     """The content blocks in page order, one per line."""
+    html = html or ""
+    cut = html.rfind("<")
+    if cut >= 0 and ">" not in html[cut:] and (html[cut + 1:cut + 2].isalpha() or html[cut + 1:cut + 2] in ("/", "!")):
+        html = html[:cut]  # the page breaks off within a tag
     page = Flattener()
-    page.feed(html or "")
+    page.feed(html)
     page.close()
     page.flush()
     sizes = [(0, 0.0), *((n, linked / n) for _, n, linked, _, _ in page.blocks), (0, 0.0)]
