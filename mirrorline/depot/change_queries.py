@@ -266,6 +266,14 @@ def replica_as_of_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.replay(t.parcels, t.parcel_log, PARCEL_KEYS, upper=main_checkpoint(t))
 
 
+def reconcile_replica(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the written parcels replica that are missing, extra or changed
+    against the snapshot replayed with the log up to the replica's checkpoint."""
+    t = tables(spark, base_dir)
+    expected = conform_to_catalog(replica_as_of_position(spark, base_dir), catalog(t), "dbo", "parcels")
+    return history.reconcile(expected, t.parcel_replica, PARCEL_KEYS)
+
+
 def replica_as_of_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The replica as of a wall-clock time, by commit times of the changes."""
     t = tables(spark, base_dir)
@@ -419,4 +427,4 @@ def compat_merge_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     default = merge.merge_changes(t.parcels, _parcel_latest_in_range(t), PARCEL_KEYS)
     compat_latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
     compat = merge.merge_changes(t.parcels, compat_latest, PARCEL_KEYS, unmatched_delete="insert")
-    return history.reconcile(default, compat, PARCEL_KEYS)
+    return history.reconcile(default, compat, PARCEL_KEYS).drop("changed_columns")

@@ -91,7 +91,8 @@ def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFr
 
     ``difference`` is 'missing' (only in ``expected``), 'extra' (only in
     ``actual``) or 'changed' (in both, some column differs, NULLs compared as
-    values). A full outer join on the key: both sides are shuffled once.
+    values). ``changed_columns`` names those columns, joined by commas, for
+    'changed' rows. A full outer join on the key: both sides are shuffled once.
     """
     values = [c for c in expected.columns if c not in keys]
     left = expected.select(*cols(keys), F.struct(*cols(values)).alias("_expected"), F.lit(True).alias("_in_e"))
@@ -102,4 +103,8 @@ def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFr
         .when(F.col("_in_e").isNull(), F.lit("extra"))
         .when(~F.col("_expected").eqNullSafe(F.col("_actual")), F.lit("changed"))
     )
-    return joined.select(*cols(keys), difference.alias("difference")).where(F.col("difference").isNotNull())
+    changed = F.concat_ws(",", *[F.when(~F.col("_expected")[c].eqNullSafe(F.col("_actual")[c]), F.lit(c)) for c in values])
+    return joined.select(
+        *cols(keys), difference.alias("difference"),
+        F.when(difference == "changed", changed).alias("changed_columns"),
+    ).where(F.col("difference").isNotNull())
