@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .repeats import BASE, BYTE_VALUES, bucket_edges, in_blocks, pack_sorted, power_table, spans_of, unpack_sorted
-from .tables import written
 
 SEED = 24  # bytes of the strings whose hashes are compared within a window
 RESULT_SQL = "struct<n_bytes: long, kept: binary, removed: array<struct<start: int, end: int>>>"
@@ -51,41 +50,45 @@ def phrases(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, np.append(starts[1:], len(least)), least[starts]
 
 
-def dictionary_repeats(blocks: list[int], texts: list[bytes], lengths: list[np.ndarray], window: int) -> list[np.ndarray]:
+def dictionary_repeats(blocks: list[int], texts: list[bytes], lengths: list[np.ndarray], triggers: list[np.ndarray],
+                       window: int) -> list[np.ndarray]:
     """For the windows of each block's phrases, whether a block with a smaller number has them too.
 
-    A phrase that an earlier block has is repeated as a whole. Of the others,
-    the dictionary, all suffixes of at least ``window`` bytes are sorted.
+    A phrase that an earlier block has is repeated as a whole. The others are
+    the dictionary. Where several of them have one trigger, their suffixes of
+    at least ``window`` bytes are sorted.
     """
     order = sorted(range(len(blocks)), key=blocks.__getitem__)
     first: dict[bytes, int] = {}
-    flags = {}
-    suffixes, owners, places = [], [], []
+    flags = [np.zeros(int((x - window + 1).sum()), bool) for x in lengths]
+    entries = []  # trigger, block's place in the lists, phrase's place in its text, first window, windows
     for i in order:
-        sizes = lengths[i] - window + 1
-        flags[i], at, start = np.zeros(int(sizes.sum()), bool), 0, 0
-        for length, size in zip(lengths[i].tolist(), sizes.tolist(), strict=True):
-            phrase = texts[i][at:at + length]
-            if first.setdefault(phrase, blocks[i]) < blocks[i]:
+        at = start = 0
+        for length, trigger in zip(lengths[i].tolist(), triggers[i].tolist(), strict=True):
+            size = length - window + 1
+            if first.setdefault(texts[i][at:at + length], blocks[i]) < blocks[i]:
                 flags[i][start:start + size] = True
             else:
-                suffixes.append(np.lib.stride_tricks.sliding_window_view(np.frombuffer(phrase, np.uint8), window))
-                owners.append((i, size))
-                places.append(start)
+                entries.append((trigger, i, at, start, size))
             at, start = at + length, start + size
-    if suffixes:
-        rows = np.concatenate(suffixes).view(f"S{window}").ravel()
-        sizes = np.array([size for _, size in owners])
-        owner = np.repeat([i for i, _ in owners], sizes)
-        place = np.arange(len(rows)) + np.repeat(places - (np.cumsum(sizes) - sizes), sizes)
-        ranked = np.argsort(rows, kind="stable")
-        new = np.append(True, rows[ranked][1:] != rows[ranked][:-1])
-        number = np.array(blocks)[owner[ranked]]
+    trigger, *rest = zip(*entries, strict=True)
+    _, which, counts = np.unique(np.array(trigger, np.uint64), return_inverse=True, return_counts=True)
+    owner, at, start, size = (np.array(x, np.int64)[counts[which] > 1] for x in rest)
+    if len(owner):
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        bases = np.cumsum([0, *(len(x) for x in texts)])
+        begin = np.repeat(bases[owner] + at, size) + within
+        suffixes = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), window)[begin]
+        suffixes = suffixes.view(f"S{window}").ravel()
+        ranked = np.argsort(suffixes, kind="stable")
+        suffixes = suffixes[ranked]
+        new = np.append(True, suffixes[1:] != suffixes[:-1])
+        owner, place = np.repeat(owner, size)[ranked], (np.repeat(start, size) + within)[ranked]
+        number = np.array(blocks)[owner]
         again = number > number[np.flatnonzero(new)][np.cumsum(new) - 1]
-        for i in order:
-            own = again & (owner[ranked] == i)
-            flags[i][place[ranked[own]]] = True
-    return [flags[i] for i in range(len(blocks))]
+        for i in np.unique(owner[again]).tolist():
+            flags[i][place[again & (owner == i)]] = True
+    return flags
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -102,7 +105,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
     """
     docs = docs.drop(result_col)
     blocked, total = in_blocks(docs, id_col, text_col, block_bytes)
-    buckets = max(1, round(total / (16 << 20)))
+    buckets = max(1, round(total / (1 << 20)))
     position = docs.columns.index(text_col)
 
     def read(table: pa.Table) -> tuple[pa.Table, list[bytes]]:
@@ -127,20 +130,21 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         return shared[which]
 
     def dictionary(texts: list[bytes], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, triggers: np.ndarray,
-                   shared: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct shared phrases by bucket, their buckets, the shared phrases' numbers, and which of the distinct each is."""
+                   shared: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct shared phrases by bucket, their triggers and buckets; the shared phrases, and which distinct one each is."""
         at = np.flatnonzero(shared)
         known: dict[bytes, int] = {}
         rows = zip(owner[at].tolist(), starts[at].tolist(), (ends[at] + window - 1).tolist(), strict=True)
         which = np.array([known.setdefault(texts[d][a:b], len(known)) for d, a, b in rows], np.int64)
-        home = np.zeros(len(known), np.int64)
+        trigger = np.zeros(len(known), np.uint64)
+        trigger[which] = triggers[at]
         limits = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-        home[which] = np.searchsorted(limits, triggers[at], side="right") - 1
+        home = np.searchsorted(limits, trigger, side="right") - 1
         order = np.argsort(home, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         distinct = list(known)
-        return [distinct[i] for i in order], home[order], at, rank[which]
+        return [distinct[i] for i in order], trigger[order], home[order], at, rank[which]
 
     def send_triggers(table: pa.Table) -> pa.Table:
         own = np.unique(parse(read(table)[1])[3])
@@ -166,21 +170,24 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         return replies(1, table, np.split(shared, np.cumsum([len(x) for x in own])[:-1]))
 
     def send_phrases(table: pa.Table, answers: pa.Table) -> pa.Table:
-        schema = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("phrases", pa.binary()), ("lengths", pa.binary())])
+        schema = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("phrases", pa.binary()),
+                            ("lengths", pa.binary()), ("triggers", pa.binary())])
         if not len(table) or not len(answers):
             return schema.empty_table()
         block, texts = table.column("block")[0].as_py(), read(table)[1]
         parsed = parse(texts)
-        distinct, home, _, _ = dictionary(texts, *parsed, spread(parsed[3], answers))
+        distinct, own, home, _, _ = dictionary(texts, *parsed, spread(parsed[3], answers))
         edges = np.searchsorted(home, np.arange(buckets + 1))
-        rows = [(b, block, b"".join(distinct[x:y]), np.array([len(p) for p in distinct[x:y]], np.int32).tobytes())
+        rows = [(b, block, b"".join(distinct[x:y]), np.array([len(p) for p in distinct[x:y]], np.int32).tobytes(),
+                 own[x:y].tobytes())
                 for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if x < y]
         return pa.table([list(c) for c in zip(*rows, strict=True)], schema=schema) if rows else schema.empty_table()
 
     def answer_phrases(table: pa.Table) -> pa.Table:
         lengths = [np.frombuffer(x, np.int32).astype(np.int64) for x in table.column("lengths").to_pylist()]
+        triggers = [np.frombuffer(x, np.uint64) for x in table.column("triggers").to_pylist()]
         return replies(2, table, dictionary_repeats(table.column("block").to_pylist(),
-                                                    table.column("phrases").to_pylist(), lengths, window))
+                                                    table.column("phrases").to_pylist(), lengths, triggers, window))
 
     def mark(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -191,7 +198,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         flags = [np.zeros(max(0, len(x) - window + 1), bool) for x in texts]
 
         # Windows that earlier blocks have.
-        distinct, home, at, which = dictionary(texts, owner, starts, ends, triggers, spread(triggers, answers))
+        distinct, _, home, at, which = dictionary(texts, owner, starts, ends, triggers, spread(triggers, answers))
         sizes = np.array([len(p) - window + 1 for p in distinct], np.int64)
         offsets = np.append(0, np.cumsum(sizes))
         repeated = np.zeros(offsets[-1], bool)
@@ -228,10 +235,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         return pa.table({"row": table.column("row"), "result": pa.array(results, RESULT_TYPE)})
 
     reply_sql = "block int, bucket int, step int, bits binary"
-    shared = written(blocked.groupBy("block").applyInArrow(send_triggers, "bucket int, block int, hashes binary")
-                     .groupBy("bucket").applyInArrow(answer_triggers, reply_sql), "shared-triggers")
+    shared = (blocked.groupBy("block").applyInArrow(send_triggers, "bucket int, block int, hashes binary")
+              .groupBy("bucket").applyInArrow(answer_triggers, reply_sql))
     sent = blocked.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send_phrases, "bucket int, block int, phrases binary, lengths binary")
+        send_phrases, "bucket int, block int, phrases binary, lengths binary, triggers binary")
     answers = shared.unionByName(sent.groupBy("bucket").applyInArrow(answer_phrases, reply_sql))
     marked = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         mark, f"row {blocked.schema['row'].dataType.simpleString()}, result {RESULT_SQL}")
