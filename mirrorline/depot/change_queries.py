@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ..operators.envelope import attach_commit_time as _attach, change_envelope
 from ..operators.latest import latest_by_position as _latest
 from ..operators.monitoring import high_water_marks
 from ..plans.jobs import ReplicationSpec, stage_changes as _stage
+from ..session import new_work_dir
+from ..sources import store
 from ..sources.scans import change_range_scan as _range_scan, snapshot_scan as _snapshot
 from . import MAIN, PARCEL_KEYS, STOP_KEYS, catalog, main_checkpoint, tables
 from .sql_parts import BOUNDS, CONFORMED_PARCELS, PARCEL_COLUMNS, RANGE_AND_LATEST, conformed_columns
@@ -366,9 +369,13 @@ def dedupe_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change-log rows that cannot be applied safely, with the reason."""
+    """Change-log rows that cannot be applied safely, with the reason.
+
+    The accepted rows are written, unchanged, for the jobs that follow.
+    """
     t = tables(spark, base_dir)
-    _, quarantined = quality.validate_change_log(t.parcel_log, t.commit_times, PARCEL_KEYS)
+    accepted, quarantined = quality.validate_change_log(t.parcel_log, t.commit_times, PARCEL_KEYS)
+    store.write_version(accepted, os.path.join(new_work_dir(spark, "accepted-changes"), "parcel_log"))
     return quarantined.select("lsn", "seq", "op", "parcel_id", "reason")
 
 
@@ -424,7 +431,8 @@ def compat_merge_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     deletes of unknown keys inserted) instead of the default way: 'extra'
     rows only the compatibility merge keeps, 'missing' and 'changed' rows."""
     t = tables(spark, base_dir)
-    default = merge.merge_changes(t.parcels, _parcel_latest_in_range(t), PARCEL_KEYS)
     compat_latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
-    compat = merge.merge_changes(t.parcels, compat_latest, PARCEL_KEYS, unmatched_delete="insert")
+    affected = t.parcels.join(compat_latest.select(*PARCEL_KEYS), PARCEL_KEYS, "left_semi")  # no other row can differ
+    default = merge.merge_changes(affected, _parcel_latest_in_range(t), PARCEL_KEYS)
+    compat = merge.merge_changes(affected, compat_latest, PARCEL_KEYS, unmatched_delete="insert")
     return history.reconcile(default, compat, PARCEL_KEYS).drop("changed_columns")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.names import col
 from ..functions.positions import to_hex_text
@@ -13,6 +14,12 @@ from ..sources.catalog import Catalog, table_columns
 DECIMAL_MODES = ("exact", "double")
 
 
+def _parsed(name: str, text: Column, value: Column) -> Column:
+    """``value``, or an error that names the column where text gave no value."""
+    message = F.concat(F.lit(f"column '{name}' cannot be converted: "), text)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
+
+
 def _convert(name: str, kind: str, decimals: str, data_type: str) -> Column:
     c = col(name)
     if kind == "long":
@@ -26,11 +33,13 @@ def _convert(name: str, kind: str, decimals: str, data_type: str) -> Column:
     if kind == "date":
         return c.cast("date")
     if kind == "time":
-        return time_text_micros(c.cast("string"))
+        if data_type.startswith("timestamp"):
+            return F.date_format(c, "HH:mm:ss.SSSSSS")
+        return _parsed(name, c.cast("string"), time_text_micros(c.cast("string")))
     if kind == "timestamp":
         return c.cast("timestamp_ntz")
     if kind == "offset":
-        return offset_text_to_utc(c) if data_type == "string" else c.cast("timestamp_ntz")
+        return _parsed(name, c, offset_text_to_utc(c)) if data_type == "string" else c.cast("timestamp_ntz")
     if kind == "hex":
         return to_hex_text(c) if data_type == "binary" else c.cast("string")
     return c
@@ -44,7 +53,8 @@ def conform_types(df: DataFrame, source_types: dict[str, int], decimals: str = "
     same instant in UTC, time text is cut to microseconds, row versions become
     '0x' hex text, text and bytes pass unchanged. Columns not in
     ``source_types`` (positions, operation, stamps) pass unchanged. A column
-    whose type has no mapping fails, naming the column.
+    whose type has no mapping fails, naming the column, and so does time or
+    offset text that cannot be parsed. Both may also arrive as timestamps.
     """
     if decimals not in DECIMAL_MODES:
         raise ValueError(f"decimals must be one of {DECIMAL_MODES}")

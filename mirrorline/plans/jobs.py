@@ -60,7 +60,9 @@ class ReplicationSpec:
     """Everything one replication needs.
 
     ``source`` is the snapshot of the source table, ``log`` its change log and
-    ``commits`` the position-to-commit-time map. The replica, staging and
+    ``commits`` the position-to-commit-time map. A live source gives ``log`` as
+    a function of a range's lower and upper position (None is open), and
+    ``high_water_mark``, a function that returns its newest position. The replica, staging and
     control tables live at the three paths. ``keys`` defaults to the
     catalog's primary key. ``snapshot_position`` is the position a file
     export was taken at; a live source needs none. ``oldest_retained`` is the
@@ -71,7 +73,7 @@ class ReplicationSpec:
     """
 
     key: ReplicationKey
-    log: DataFrame
+    log: DataFrame | Callable[[bytes | None, bytes | None], DataFrame]
     catalog: Catalog
     replica_path: str
     staging_path: str
@@ -88,6 +90,18 @@ class ReplicationSpec:
     control_row: Column | None = field(default=None, repr=False)
     oldest_retained: bytes | None = None
     key_collation: str = "binary"
+    high_water_mark: Callable[[], bytes | None] | None = None
+
+    def changes(self, lower: bytes | None, upper: bytes | None) -> DataFrame:
+        """The log, or at least its part between the two positions."""
+        return self.log if isinstance(self.log, DataFrame) else self.log(lower, upper)
+
+    def newest_position(self) -> bytes | None:
+        if self.high_water_mark is not None:
+            return self.high_water_mark()
+        if not isinstance(self.log, DataFrame):
+            raise ValueError("a log that is read by range needs a high_water_mark")
+        return max_position(self.log)
 
     @property
     def schema_name(self) -> str:
@@ -120,8 +134,9 @@ def stage_changes(spec: ReplicationSpec, lower: bytes | None, upper: bytes | Non
     conformed to replica types, with commit time and an empty stamp."""
     keys = spec.primary_key()
     source_types = catalog_types(spec.catalog, spec.schema_name, spec.table_name)
-    columns = [c for c in spec.log.columns if c in source_types]
-    changes = change_range_scan(spec.log, lower, upper, include_lower=spec.include_lower, distinct=False)
+    log = spec.changes(lower, upper)
+    columns = [c for c in log.columns if c in source_types]
+    changes = change_range_scan(log, lower, upper, include_lower=spec.include_lower, distinct=False)
     latest = latest_by_position(changes, keys, collation=spec.key_collation)
     if spec.commits is not None:
         latest = attach_commit_time(latest, spec.commits)
@@ -242,7 +257,7 @@ def full_refresh(spark: SparkSession, spec: ReplicationSpec, start: datetime, en
     """
     if spec.source is None:
         raise ValueError("a full refresh needs the source snapshot")
-    mark = spec.snapshot_position or max_position(spec.log) or ZERO_POSITION
+    mark = spec.snapshot_position or spec.newest_position() or ZERO_POSITION
     keys = spec.primary_key()
     snap = snapshot_scan(spec.source, spec.catalog, spec.schema_name, spec.table_name, keys)
     conformed = conform_types(snap, catalog_types(spec.catalog, spec.schema_name, spec.table_name), spec.decimals)
@@ -260,7 +275,10 @@ def plan_sync(spark: SparkSession, spec: ReplicationSpec) -> tuple[str, bytes |
     """(mode, lower, upper) of the replication as its control rows say."""
     control = read_control(spark, spec)
     n = spec.key.normalized()
-    marks = spec.log.agg(F.max("lsn").alias("max_lsn")).select(F.lit(n.table_name).alias("table_name"), "max_lsn")
+    if isinstance(spec.log, DataFrame) and spec.high_water_mark is None:
+        marks = spec.log.agg(F.max("lsn").alias("max_lsn")).select(F.lit(n.table_name).alias("table_name"), "max_lsn")
+    else:
+        marks = spark.createDataFrame([(n.table_name, spec.newest_position())], "table_name string, max_lsn binary")
     rows = (
         classify_syncs(control.where(matches_key(spec.key)), marks)
         .select("mode", "lower_lsn", "upper_lsn").collect()
@@ -292,14 +310,17 @@ def sync_table(spark: SparkSession, spec: ReplicationSpec, start: datetime, end:
 
 
 def batched_replay(spark: SparkSession, log: DataFrame, keys: list[str], replica_path: str,
-                   checkpoint_path: str, batch_changes: int = 50_000) -> DataFrame:
+                   checkpoint_path: str, batch_changes: int = 50_000,
+                   on_round: Callable[[int], None] = lambda number: None) -> DataFrame:
     """Catch a replica up in consecutive position ranges.
 
     Each round takes the next range (checkpoint, b] with ``b`` the smallest
     position at which the range holds at least ``batch_changes`` distinct
     changes (the rest for the last round), merges it, writes the replica and
-    then records ``b`` as the checkpoint. Range bounds come from a distributed
-    numbering of the distinct changes in position order.
+    then records ``b`` as the checkpoint. A later call goes on from the recorded
+    checkpoint. ``on_round`` is called with the number of each finished round.
+    Range bounds come from a distributed numbering of the distinct changes in
+    position order.
     """
     from ..operators.ordering import number_in_order
     from ..operators.history import change_rows
@@ -307,9 +328,12 @@ def batched_replay(spark: SparkSession, log: DataFrame, keys: list[str], replica
     distinct = change_rows(log).select("lsn", "seq", "op").distinct()
     numbered = number_in_order(distinct, [F.col("lsn").asc(), F.col("seq").asc()])
     cumulative = numbered.groupBy("lsn").agg(F.max("row_no").alias("cum")).checkpoint(eager=True)
-    done = 0
+    done = rounds = 0
     checkpoint: bytes | None = None
-    rounds = 0
+    if store.table_exists(spark, checkpoint_path):
+        last = store.read_current(spark, checkpoint_path).first()
+        checkpoint, rounds = bytes(last["last_lsn_synced"]), last["round"]
+        done = cumulative.where(F.col("lsn") <= position_literal(checkpoint)).agg(F.max("cum")).first()[0] or 0
     while True:
         nxt = cumulative.where(F.col("cum") >= done + batch_changes).agg(F.min("lsn")).collect()[0][0]
         if nxt is None:
@@ -327,6 +351,7 @@ def batched_replay(spark: SparkSession, log: DataFrame, keys: list[str], replica
             spark.createDataFrame([(bytearray(bound), rounds)], "last_lsn_synced binary, round int"),
             checkpoint_path,
         )
+        on_round(rounds)
         done = cumulative.where(F.col("lsn") == position_literal(bound)).agg(F.max("cum")).collect()[0][0]
     return store.read_current(spark, replica_path)
 

@@ -8,9 +8,12 @@ Timestamps are read as ``timestamp_ntz`` so that wall-clock values are kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.positions import HEX_PREFIX, in_range
+from ..functions.positions import HEX_PREFIX
 
 
 def _quoted(schema: str, table: str) -> str:
@@ -36,25 +39,36 @@ def jdbc_snapshot(spark: SparkSession, url: str, schema: str, table: str, option
     return reader.load()
 
 
+def change_range_query(capture_instance: str, lower: bytes, upper: bytes, include_lower: bool = False) -> str:
+    """Source query for the changes in ``(lower, upper]``, without before-images.
+
+    The change function includes both bounds, so ``lower`` is cut off after it.
+    """
+    fn = "cdc.[fn_cdc_get_all_changes_" + capture_instance.replace("]", "]]") + "]"
+    lo, hi = (HEX_PREFIX + position.hex().upper() for position in (lower, upper))
+    above = "" if include_lower else f" WHERE [__$start_lsn] > {lo}"
+    return (f"SELECT [__$start_lsn] AS lsn, [__$seqval] AS seq, [__$operation] AS op, * "
+            f"FROM {fn}({lo}, {hi}, N'all'){above}")
+
+
 def jdbc_change_range(spark: SparkSession, url: str, capture_instance: str, options: dict[str, str],
                       lower: bytes, upper: bytes, include_lower: bool = False,
-                      fetch_size: int = 10_000) -> DataFrame:
+                      fetch_size: int = 10_000, cuts: Sequence[bytes] = ()) -> DataFrame:
     """Changes of a capture instance in ``(lower, upper]``, read through the
     source's change function with the 'all' row filter (no before-images).
 
     Binary bounds do not reach a JDBC source as pushed filters, so they are
-    part of the source query, rendered as hex literals. The function includes
-    both bounds; changes at ``lower`` are dropped unless ``include_lower``.
+    part of the source query, rendered as hex literals. ``cuts`` are ascending
+    positions between the bounds; each range between them is read over a
+    connection of its own.
     """
-    fn = "cdc.[fn_cdc_get_all_changes_" + capture_instance.replace("]", "]]") + "]"
-    lo = HEX_PREFIX + lower.hex().upper()
-    hi = HEX_PREFIX + upper.hex().upper()
-    query = (
-        f"SELECT [__$start_lsn] AS lsn, [__$seqval] AS seq, [__$operation] AS op, * "
-        f"FROM {fn}({lo}, {hi}, N'all')"
-    )
-    df = (
-        spark.read.format("jdbc").options(**options).option("url", url).option("query", query)
-        .option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true").load()
-    )
-    return df if include_lower else df.where(in_range("lsn", lower, None))
+    def read(start: bytes, end: bytes, closed: bool) -> DataFrame:
+        return (
+            spark.read.format("jdbc").options(**options).option("url", url)
+            .option("query", change_range_query(capture_instance, start, end, closed))
+            .option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true").load()
+        )
+
+    starts, ends = [lower, *cuts], [*cuts, upper]
+    parts = [read(a, b, include_lower and i == 0) for i, (a, b) in enumerate(zip(starts, ends, strict=True))]
+    return reduce(DataFrame.unionByName, parts)

@@ -22,9 +22,20 @@ OP_BEFORE_IMAGE = 3
 OP_AFTER_IMAGE = 4
 CHANGE_OPS = (OP_DELETE, OP_INSERT, OP_AFTER_IMAGE)
 
+# What a direct read of the database may return where an export holds int or
+# text, by type id: tinyint, smallint, time and datetimeoffset.
+DIRECT_READ_TYPES = {
+    48: ("tinyint", "smallint"), 52: ("smallint",),
+    41: ("timestamp", "timestamp_ntz"), 43: ("timestamp", "timestamp_ntz"),
+}
 
-def expected_source_types(catalog: Catalog, schema_name: str, table_name: str) -> list[tuple[str, str]]:
-    """(name, Spark type) of each column as a snapshot read returns it."""
+
+def expected_source_types(catalog: Catalog, schema_name: str, table_name: str,
+                          actual: dict[str, str] | None = None) -> list[tuple[str, str]]:
+    """(name, Spark type) of each column as a snapshot read returns it.
+
+    An ``actual`` type is expected as it is if a direct read may return it.
+    """
     out = []
     for c in table_columns(catalog, schema_name, table_name):
         kind = CONVERSIONS.get(c.system_type_id)
@@ -43,7 +54,8 @@ def expected_source_types(catalog: Catalog, schema_name: str, table_name: str) -
             spark_type = "float" if c.system_type_id == 59 else "double"
         else:
             spark_type = SOURCE_SPARK_TYPES[kind]
-        out.append((c.name, spark_type))
+        found = (actual or {}).get(c.name)
+        out.append((c.name, found if found in DIRECT_READ_TYPES.get(c.system_type_id, ()) else spark_type))
     return out
 
 
@@ -83,7 +95,7 @@ def snapshot_scan(source: DataFrame, catalog: Catalog | None = None, schema_name
     fails before anything is written.
     """
     if catalog is not None and table_name is not None:
-        check_schema(source, expected_source_types(catalog, schema_name, table_name))
+        check_schema(source, expected_source_types(catalog, schema_name, table_name, dict(source.dtypes)))
     if keys is not None:
         check_keys(source, keys)
     return source
