@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.names import cols
 from ..functions.positions import position_literal
 from ..functions.timestamps import seconds_between, truncate_ntz
-from .control import rows_with_logs
+from .control import normalized_key, rows_with_logs
 from .history import change_rows
 from .ordering import number_in_order, running_totals, with_previous
 
@@ -73,6 +73,63 @@ def sync_backlog(control: DataFrame, logs: dict[str, tuple[DataFrame, list[str]]
     )
 
 
+def sync_run_history(versions: DataFrame, logs: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Every recorded run of each replication, from the writes to its control row.
+
+    ``versions`` has the control table's columns and ``version``, the order of
+    the writes. Rows of a replication that share a start are one run, which ends
+    with the first of them that has an end. ``changes_merged`` counts the
+    distinct changes between the checkpoints before and after a run, by running
+    totals over the log's positions. ``continuity`` says how the run's first
+    checkpoint follows on the last one that an earlier run reached: 'adjoins',
+    'gap' or 'overlap'. Rows with a NULL part in their key are left out.
+    """
+    keys = ["database_name", "table_name", "destination"]
+    writes = (
+        versions.select("version", *[k.alias(name) for k, name in zip(normalized_key(), keys, strict=True)],
+                        "last_lsn_synced", "last_sync_start", "last_sync_end")
+        .dropna(subset=keys).distinct()
+        .withColumn("before", F.lag("last_lsn_synced").over(Window.partitionBy(*keys).orderBy("version")))
+    )
+    ended = F.when(F.col("last_sync_end").isNotNull(), F.col("version"))
+    runs = (
+        writes.where(F.col("last_sync_start").isNotNull())
+        .groupBy(*keys, F.col("last_sync_start").alias("run_start")).agg(
+            F.min(F.struct("version", "before")).alias("first"),
+            F.min(F.when(ended.isNotNull(), F.struct("version", "last_sync_end", "last_lsn_synced"))).alias("end"))
+        .select(*keys, "run_start", F.col("end.last_sync_end").alias("run_end"),
+                F.col("first.before").alias("checkpoint_before"),
+                F.col("end.last_lsn_synced").alias("checkpoint_after"), F.col("first.version").alias("first_version"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("first_version").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.last("checkpoint_after", ignorenulls=True).over(earlier)
+    runs = runs.withColumn("reached", reached).withColumn("continuity", (
+        F.when(F.col("checkpoint_before") > F.col("reached"), "gap")
+        .when(F.col("checkpoint_before") < F.col("reached"), "overlap")
+        .when(F.col("checkpoint_before") == F.col("reached"), "adjoins")))
+
+    parts = []
+    for table, (log, log_keys) in logs.items():
+        of_table = runs.where(F.col("table_name") == table)
+        marks = of_table.select(F.explode(F.array("checkpoint_before", "checkpoint_after")).alias("at")).dropna()
+        counted = (
+            _distinct_changes(log, log_keys).groupBy(F.col("lsn").alias("at"))
+            .agg(F.count("*").alias("changes")).withColumn("mark", F.lit(False))
+            .unionByName(marks.select("at", F.lit(0).cast("bigint").alias("changes"), F.lit(True).alias("mark")))
+            .groupBy("at").agg(F.sum("changes").alias("changes"), F.max("mark").alias("mark"))
+        )
+        parts.append(running_totals(counted, [F.col("at").asc()], ["changes"]).where("mark")
+                     .select(F.lit(table).alias("table_name"), "at", "changes"))
+    totals = reduce(DataFrame.unionByName, parts)
+    for side in ("before", "after"):
+        at = totals.select("table_name", F.col("at").alias(f"checkpoint_{side}"), F.col("changes").alias(side))
+        runs = runs.join(at, ["table_name", f"checkpoint_{side}"], "left")
+    merged = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(),
+                    F.greatest(F.col("after") - F.col("before"), F.lit(0)))
+    return runs.select(*keys, "run_start", "run_end", "checkpoint_before", "checkpoint_after",
+                       merged.cast("bigint").alias("changes_merged"), "continuity")
+
+
 def replication_lag(control: DataFrame, logs: dict[str, DataFrame], commits: DataFrame) -> DataFrame:
     """Per active control row with a checkpoint and a logged table: the commit
     time of its checkpoint, the latest commit time among its log's positions,
