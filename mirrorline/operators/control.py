@@ -179,10 +179,10 @@ def record_sync_finish(control: DataFrame, key: ReplicationKey, end: datetime, p
 def checkpoint_of(control: DataFrame, where: Column) -> bytes | None:
     """The checkpoint of the single control row selected by ``where``.
 
-    Raises when no row or several rows match; returns None for a row
+    Exact repeats of it count once. Raises when no row or several rows match; returns None for a row
     without a checkpoint.
     """
-    rows = control.where(where).select("last_lsn_synced").limit(2).collect()
+    rows = control.where(where).distinct().select("last_lsn_synced").limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"expected one control row, found {len(rows)}")
     v = rows[0][0]

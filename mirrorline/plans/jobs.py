@@ -192,22 +192,24 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
                           f"{spec.oldest_retained.hex()}; a full refresh is needed")
     staging = staging_table(spark, spec)
     batch_path = new_work_dir(spark, "staged-batch")
-    batch = _written(spark, stage_changes(spec, lower, upper), batch_path)
-    if not staging.exists():
-        staging.schema = batch.schema
-    before = staging.batches()
-    own = staging.append(batch)
-    on_step("staged")
-    merged = merge_pending(spark, spec, upper, new_rows=batch, pending=staging.pending(before))
-    store.write_version(merged, spec.replica_path)
-    on_step("merged")
-    staging.mark_applied(upper, end, [*before, own])
-    on_step("stamped")
-    with _control_lock(spec.control_path):
-        control = read_control(spark, spec)
-        store.write_version(_record(control, spec, start, end, upper), spec.control_path)
-    on_step("recorded")
-    store.remove_own_folder(spark, batch_path)
+    try:
+        batch = _written(spark, stage_changes(spec, lower, upper), batch_path)
+        if not staging.exists():
+            staging.schema = batch.schema
+        before = staging.batches()
+        own = staging.append(batch)
+        on_step("staged")
+        merged = merge_pending(spark, spec, upper, new_rows=batch, pending=staging.pending(before))
+        store.write_version(merged, spec.replica_path)
+        on_step("merged")
+        staging.mark_applied(upper, end, [*before, own])
+        on_step("stamped")
+        with _control_lock(spec.control_path):
+            control = read_control(spark, spec)
+            store.write_version(_record(control, spec, start, end, upper), spec.control_path)
+        on_step("recorded")
+    finally:
+        store.remove_own_folder(spark, batch_path)
     return store.read_current(spark, spec.replica_path)
 
 

@@ -53,7 +53,7 @@ def _newer(lsn, seq, old_lsn, old_seq):
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                lower: bytes | None = None, keep_deletes: bool = False, image: list[str] | None = None) -> None:
+                lower: bytes | None = None, keep_deletes: bool = False) -> None:
     """Apply one micro-batch of change rows to a position-tracked table.
 
     ``keep_deletes=False`` (a replica): a delete removes the key, leaving a
