@@ -93,7 +93,7 @@ class ReplicationSpec:
     high_water_mark: Callable[[], bytes | None] | None = None
 
     def changes(self, lower: bytes | None, upper: bytes | None) -> DataFrame:
-        """The log, or at least its part between the two positions."""
+        """The log, or at least its part between the two positions, both included."""
         return self.log if isinstance(self.log, DataFrame) else self.log(lower, upper)
 
     def newest_position(self) -> bytes | None:
