@@ -101,6 +101,24 @@ WITH latest AS (
   ) WHERE r = 1
 )""" + _APPLY_LATEST
 
+REPLICA_HISTORY_SQL = """
+WITH changes AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_id, lsn ORDER BY seq DESC) AS r
+    FROM parcel_log WHERE op IN (1, 2, 4)
+  ) WHERE r = 1
+),
+spans AS (SELECT *, lead(lsn) OVER (PARTITION BY parcel_id ORDER BY lsn) AS to_lsn FROM changes),
+firsts AS (SELECT parcel_id, min(lsn) AS to_lsn FROM changes GROUP BY parcel_id),
+versions AS (
+  SELECT p.*, CAST(NULL AS BLOB) AS from_lsn, f.to_lsn FROM parcels p LEFT JOIN firsts f USING (parcel_id)
+  UNION ALL
+  SELECT """ + PARCEL_COLUMNS + """, lsn, to_lsn FROM spans WHERE op <> 1
+)
+SELECT v.*, b.change_datetime AS valid_from, e.change_datetime AS valid_to
+FROM versions v LEFT JOIN commit_times b ON b.lsn = v.from_lsn LEFT JOIN commit_times e ON e.lsn = v.to_lsn
+"""
+
 BUSIEST_PARCEL_HISTORY_SQL = """
 WITH v AS (
   SELECT DISTINCT parcel_id, lsn, seq, op, status, updated_at FROM parcel_log
@@ -283,6 +301,13 @@ def replica_as_of_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.replica_as_of_time(t.parcels, t.parcel_log, t.commit_times, PARCEL_KEYS, REPLICA_AS_OF_TIME)
 
 
+def replica_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every parcel with the positions and times between which
+    it held, for reports as of any moment."""
+    t = tables(spark, base_dir)
+    return history.version_history(t.parcels, t.parcel_log, t.commit_times, PARCEL_KEYS)
+
+
 def key_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit trail of the busiest parcel: every change with its commit time
     and the status before and after."""

@@ -86,6 +86,40 @@ def key_change_history(log: DataFrame, commits: DataFrame, key_col: str, key_val
     return timed.withColumn("version_no", F.col("version_no").cast("int"))
 
 
+def version_history(snapshot: DataFrame, log: DataFrame, commits: DataFrame, keys: list[str]) -> DataFrame:
+    """Every version of every row, with the positions and times between which it held.
+
+    A snapshot row holds from NULL until its key's first change; the image of an
+    insert or update holds from its position (``from_lsn``) until the key's next
+    change (``to_lsn``), which is NULL for the current version. A delete ends a
+    version without beginning one. Of a key's changes at one position only the
+    last counts. ``valid_from`` and ``valid_to`` are the commit times, NULL where
+    the map lacks the position; they never decide the order.
+
+    Only keys, positions and times are put in order, in ranges, so a key that
+    holds much of the log is spread over tasks; the row images join afterwards.
+    """
+    changes = change_rows(log)
+    positions = attach_commit_time(changes.select(*cols(keys), "lsn").distinct(), commits)
+    newest_first = number_in_order(positions, [*[F.col(k).asc() for k in keys], F.col("lsn").desc()])
+    ended = with_previous(newest_first, [*keys, "lsn", "change_datetime"])
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & (F.col(k) == F.col(f"previous_{k}"))
+    spans = ended.select(*cols(keys), "lsn", F.when(same_key, F.col("previous_lsn")).alias("to_lsn"),
+                         F.col("change_datetime").alias("valid_from"),
+                         F.when(same_key, F.col("previous_change_datetime")).alias("valid_to"))
+    bounds = ["from_lsn", "to_lsn", "valid_from", "valid_to"]
+    changed = (latest_by_position(changes, [*keys, "lsn"]).where(F.col("op") != OP_DELETE)
+               .join(spans, [*keys, "lsn"]).withColumnRenamed("lsn", "from_lsn")
+               .select(*cols(snapshot.columns), *bounds))
+    first = newest_first.groupBy(*keys).agg(F.min(F.struct("lsn", "change_datetime")).alias("_first"))
+    original = snapshot.join(first, keys, "left").select(
+        *cols(snapshot.columns), F.lit(None).cast("binary").alias("from_lsn"), F.col("_first.lsn").alias("to_lsn"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.col("_first.change_datetime").alias("valid_to"))
+    return original.unionByName(changed)
+
+
 def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
     """Keys whose rows differ between two versions of a table.
 
