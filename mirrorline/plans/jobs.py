@@ -16,7 +16,6 @@ row and the position bounds.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -28,28 +27,18 @@ from pyspark.sql import functions as F
 from ..functions.names import cols
 from ..functions.positions import in_range, position_literal
 from ..operators.conform import catalog_types, conform_types
-from ..operators.control import CONTROL_SCHEMA, ReplicationKey, classify_syncs, matches_key
+from ..operators.control import ReplicationKey, classify_syncs, matches_key
 from ..operators.envelope import attach_commit_time, change_envelope
 from ..operators.latest import latest_by_position, top_per_key
 from ..operators.merge import merge_changes
 from ..session import new_work_dir
-from ..sources import store
+from ..sources import control_table, store
 from ..sources.catalog import Catalog, table_keys
 from ..sources.scans import change_range_scan, max_position, snapshot_scan
 from ..sources.staging import StagingTable
 
 ZERO_POSITION = bytes(10)
 
-# Control-table updates are read-modify-write of one versioned table, so runs
-# that share a control table take turns at that step (one lock per path).
-_CONTROL_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _control_lock(path: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _CONTROL_LOCKS.setdefault(path, threading.Lock())
-
 
 class SyncRefused(RuntimeError):
     """The control table does not allow a run (busy, disabled, ambiguous or absent)."""
@@ -122,7 +111,7 @@ class ReplicationSpec:
 
 
 def read_control(spark: SparkSession, spec: ReplicationSpec) -> DataFrame:
-    return store.read_current(spark, spec.control_path, CONTROL_SCHEMA)
+    return control_table.read_control(spark, spec.control_path)
 
 
 def staging_table(spark: SparkSession, spec: ReplicationSpec) -> StagingTable:
@@ -204,9 +193,7 @@ def incremental_sync(spark: SparkSession, spec: ReplicationSpec, lower: bytes |
         on_step("merged")
         staging.mark_applied(upper, end, [*before, own])
         on_step("stamped")
-        with _control_lock(spec.control_path):
-            control = read_control(spark, spec)
-            store.write_version(_record(control, spec, start, end, upper), spec.control_path)
+        control_table.record_run(_after_run(read_control(spark, spec), spec, start, end, upper), spec.control_path)
         on_step("recorded")
     finally:
         store.remove_own_folder(spark, batch_path)
@@ -220,18 +207,16 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(store._nullable(df.schema)).parquet(path)
 
 
-def _record(control: DataFrame, spec: ReplicationSpec, start: datetime, end: datetime,
-            position: bytes | None) -> DataFrame:
-    """The control table after a run. A checkpoint never moves back, so a run
-    over an empty or shortened log leaves it where it was."""
-    row = spec.row_selector()
-    reached = F.greatest(F.col("last_lsn_synced"), position_literal(position).cast("binary"))
-    return control.select(
+def _after_run(control: DataFrame, spec: ReplicationSpec, start: datetime, end: datetime,
+               position: bytes | None) -> DataFrame:
+    """The replication's control row after a run. A checkpoint never moves back,
+    so a run over an empty or shortened log leaves it where it was."""
+    return control.where(spec.row_selector()).select(
         "database_name", "table_name",
-        F.when(row, reached).otherwise(F.col("last_lsn_synced")).alias("last_lsn_synced"),
+        F.greatest(F.col("last_lsn_synced"), position_literal(position).cast("binary")).alias("last_lsn_synced"),
         "destination", "active",
-        F.when(row, F.lit(start).cast("timestamp_ntz")).otherwise(F.col("last_sync_start")).alias("last_sync_start"),
-        F.when(row, F.lit(end).cast("timestamp_ntz")).otherwise(F.col("last_sync_end")).alias("last_sync_end"),
+        F.lit(start).cast("timestamp_ntz").alias("last_sync_start"),
+        F.lit(end).cast("timestamp_ntz").alias("last_sync_end"),
     )
 
 
@@ -267,9 +252,7 @@ def full_refresh(spark: SparkSession, spec: ReplicationSpec, start: datetime, en
     staging = staging_table(spark, spec)
     if staging.exists():
         staging.mark_applied(mark, end)
-    with _control_lock(spec.control_path):
-        control = read_control(spark, spec)
-        store.write_version(_record(control, spec, start, end, mark), spec.control_path)
+    control_table.record_run(_after_run(read_control(spark, spec), spec, start, end, mark), spec.control_path)
     return store.read_current(spark, spec.replica_path)
 
 
@@ -370,11 +353,10 @@ def sync_registered(spark: SparkSession, control_path: str, marks: DataFrame,
     normalized, ``max_lsn``); ``spec_for`` builds the spec of a replication or
     returns None when its source is not available. With ``parallelism`` above
     one, replications are submitted from that many threads, so the Spark jobs
-    of different tables share the cluster; their control-table updates still
-    take turns. Returns one row per replication with its mode and outcome; a
+    of different tables share the cluster. Returns one row per replication with its mode and outcome; a
     refused or failed run does not stop the others.
     """
-    control = store.read_current(spark, control_path, CONTROL_SCHEMA)
+    control = control_table.read_control(spark, control_path)
     plan = classify_syncs(control, marks).select("database_name", "table_name", "destination", "mode").collect()
 
     def run(r) -> tuple:

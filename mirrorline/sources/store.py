@@ -45,6 +45,11 @@ def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (never a table or a given path)."""
     fs, jpath, _ = _fs(spark, path)
