@@ -16,7 +16,7 @@ from mirrorline.llm.near_duplicates import without_near_duplicates
 from mirrorline.llm.packing import pack_sequences, tokenized_pieces
 from mirrorline.llm.passages import remove_repeated_passages
 from mirrorline.llm.queries import mixing_weights, with_domain
-from mirrorline.llm.tables import read_table, written
+from mirrorline.llm.tables import fresh, read_table, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +33,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of nothing else goes."""
-    found = remove_repeated_passages(docs)
-    cut = F.size("passages.removed") > 0
-    text = F.when(cut, F.col("passages.kept_text")).otherwise(F.col("text"))
-    return (found.where(~cut | (F.col("passages.kept_text") != "")).withColumn("text", text)
+    name = fresh(docs.columns, "passages")
+    found = remove_repeated_passages(docs, result_col=name)
+    cut = F.size(f"{name}.removed") > 0
+    text = F.when(cut, F.col(f"{name}.kept_text")).otherwise(F.col("text"))
+    return (found.where(~cut | (F.col(f"{name}.kept_text") != "")).withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents by the target weights; scarce ones can come twice."""
-    return mix_sources(with_domain(docs), ["domain", "lang", "source"], mixing_weights()).select(docs.columns)
+    domain, epoch = fresh(docs.columns, "domain"), fresh(docs.columns, "epoch")
+    return mix_sources(with_domain(docs, domain), [domain, "lang", "source"], mixing_weights(), epoch_col=epoch
+                       ).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,8 +76,8 @@ def _json(path: tuple) -> str:
 
 def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float], share: float = 1.0,
                 max_epochs: int = 2, tokens: Column | str | None = None, id_col: str = "doc_id",
-                text_col: str = "text", seed: int = 11) -> DataFrame:
-    """Choose documents so that their tokens follow ``weights``; adds the column ``epoch``.
+                text_col: str = "text", seed: int = 11, epoch_col: str = "epoch") -> DataFrame:
+    """Choose documents so that their tokens follow ``weights``; adds the column ``epoch_col``.
 
     ``levels`` are the columns of the tree from the top. ``weights`` maps the
     path of a node, such as ``("web", "en")``, to its weight among its siblings;
@@ -90,10 +90,10 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple,
     document. Null levels form nodes of their own. A document without tokens
     costs nothing and comes with its neighbours in the order. Repeated rows
     have equal places in the order and are taken or left together. An empty
-    table gives an empty one. A column named ``epoch`` is replaced.
+    table gives an empty one. A column named ``epoch_col`` is replaced.
     """
     depth = len(levels)
-    docs = docs.drop("epoch")
+    docs = docs.drop(epoch_col)
     if tokens is None:
         trimmed = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\t-\r]", " "))
         tokens = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, " +")))
@@ -132,5 +132,5 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple,
     plan_col = F.col(fresh(docs.columns, "plan"))
     fits = plan_col["partial"] & F.coalesce(F.xxhash64(F.col(place), plan_col["whole"]) < plan_col["end"], F.lit(True))
     epochs = plan_col["whole"] + F.when(fits, 1).otherwise(0)
-    return (chosen.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-            .select(*docs.columns, "epoch"))
+    return (chosen.where(epochs > 0).withColumn(epoch_col, F.explode(F.sequence(F.lit(0), epochs - 1)))
+            .select(*docs.columns, epoch_col))

@@ -29,6 +29,9 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                "reply", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
 ARTICLE_ELEMENTS = {"article", "main"}
+#: Elements whose end tag may be left out, and the start tags that end them; any block ends a paragraph.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+            "tr": {"tr"}}
 
 #: Labelled blocks: words, link density, words and link density before, the same
 #: after, in an element announced as aside, in an article element; is it content?
@@ -110,6 +113,8 @@ class Flattener(HTMLParser):
         if tag not in INLINE:
             self.flush()
             if tag not in VOID:
+                while self.open and (self.open[-1][0] == "p" or tag in ENDED_BY.get(self.open[-1][0], ())):
+                    self.open.pop()
                 _, unseen, aside, article = self.open[-1] if self.open else ("", False, False, False)
                 names = {n for k, v in attrs if k in ("class", "id", "role") and v
                          for n in v.lower().replace("-", " ").replace("_", " ").split()}

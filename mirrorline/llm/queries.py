@@ -28,10 +28,10 @@ def held_out(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
+def with_domain(docs: DataFrame, name: str = "domain") -> DataFrame:
     """Sources have no domain of their own; their numbers deal them into four."""
     number = F.regexp_extract("source", r"(\d+)$", 1).cast("long")
-    return docs.withColumn("domain", F.concat(F.lit("domain"), F.pmod(number, F.lit(DOMAINS)).cast("string")))
+    return docs.withColumn(name, F.concat(F.lit("domain"), F.pmod(number, F.lit(DOMAINS)).cast("string")))
 
 
 def mixing_weights() -> dict[tuple, float]:

@@ -140,6 +140,8 @@ def test_main_text():
             " cookies.</div><article><h1>A &amp; B</h1><p>One <b>two</b>\n three<p>Short.</p><div class=comments>Nice</div>"
             "</article><script>x='</p>'</script><footer>&copy; us</footer>")
     assert pages.main_text(page) == "A & B\nOne two three\nShort."
+    open_ended = "<main><p class=promo>Buy now<p>The story begins.<ul><li class=share>Share it<li>An item</ul></main>"
+    assert pages.main_text(open_ended) == "The story begins.\nAn item"
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p") == ""
 
 
