@@ -7,8 +7,10 @@ those of its neighbours, and what the page's markup says about the block.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                "reply", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
 ARTICLE_ELEMENTS = {"article", "main"}
+#: First words of names that tell what a page has, not what the element is, as in "has-sidebar".
+STATES = {"has", "no", "with", "without"}
+MARK_WEIGHT = 8  # text within an announced aside must be so many times longer to be taken for the article
 #: Elements whose end tag may be left out, and the start tags that end them; any block ends a paragraph.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "tr": {"tr"}}
@@ -90,21 +95,54 @@ def is_content(tree: tuple | bool, features: tuple) -> bool:
     return tree
 
 
+class Mark(NamedTuple):
+    """What announces an element as aside; elements announced alike are equal."""
+
+    tag: str
+    names: frozenset[str]
+    may_wrap: bool  # a form, or an element with other names too, can also be a wrapper of the article
+
+
+def mark_of(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> Mark | None:
+    """The element's mark, if it has one. The page, its main part and its articles have none,
+    but an article within an article is a comment or a teaser if its names say so."""
+    if tag in ("html", "body", "main") or (tag == "article" and not in_article) or not (attrs or tag in ASIDE_ELEMENTS):
+        return None
+    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+    parts = {n: n.replace("_", "-").split("-") for n in names}
+    aside = frozenset(n for n, p in parts.items() if p[0] not in STATES and not ASIDE_NAMES.isdisjoint(p))
+    if tag not in ASIDE_ELEMENTS and not aside:
+        return None
+    return Mark(tag, aside, (tag == "form" or tag not in ASIDE_ELEMENTS) and (not aside or len(aside) < len(names)))
+
+
+class Element(NamedTuple):
+    tag: str = ""
+    unseen: bool = False
+    marks: tuple[Mark, ...] = ()  # its own and those of the elements around it
+    in_article: bool = False
+    article: int = 0  # number of the article element around it, if no mark lies between
+
+
 class Flattener(HTMLParser):
-    """Collects a page's text blocks as [text, words, words in links, aside, in article]."""
+    """Collects a page's text blocks as (text, words, words in links, marks, in article)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []  # element, unseen, aside, article
+        self.open: list[Element] = []
         self.parts: list[str] = []
         self.links = self.linked = 0
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, tuple[Mark, ...], bool]] = []
+        self.articles = 0
+        self.prose: Counter[tuple[tuple[Mark, ...], int]] = Counter()  # words outside links by marks and article
 
     def flush(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            _, _, aside, article = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), aside, article))
+            around = self.open[-1] if self.open else Element()
+            linked = min(self.linked, len(words))
+            self.blocks.append((" ".join(words), len(words), linked, around.marks, around.in_article))
+            self.prose[around.marks, around.article] += len(words) - linked
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,12 +153,13 @@ class Flattener(HTMLParser):
             if tag not in VOID:
                 while self.open and (self.open[-1][0] == "p" or tag in ENDED_BY.get(self.open[-1][0], ())):
                     self.open.pop()
-                _, unseen, aside, article = self.open[-1] if self.open else ("", False, False, False)
-                names = {n for k, v in attrs if k in ("class", "id", "role") and v
-                         for n in v.lower().replace("-", " ").replace("_", " ").split()}
-                self.open.append((tag, unseen or tag in UNSEEN,
-                                  aside or tag in ASIDE_ELEMENTS or not names.isdisjoint(ASIDE_NAMES),
-                                  article or tag in ARTICLE_ELEMENTS))
+                around = self.open[-1] if self.open else Element()
+                mark = mark_of(tag, attrs, any(e.tag == "article" for e in self.open))
+                is_article = tag in ARTICLE_ELEMENTS
+                self.articles += is_article
+                self.open.append(Element(tag, around.unseen or tag in UNSEEN, (*around.marks, mark) if mark else around.marks,
+                                         around.in_article or is_article,
+                                         0 if mark else self.articles if is_article else around.article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -138,6 +177,17 @@ class Flattener(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
+    def wrappers(self) -> set[Mark]:
+        """Marks of the elements that contain the page's article, which therefore announce nothing.
+
+        The article is the longest text, where each mark around it and the lack of
+        an article element count against it. Text that directly belongs to an
+        element that can only be an aside is no article.
+        """
+        found = {(marks, article): words / MARK_WEIGHT ** (len(marks) + (not article))
+                 for (marks, article), words in self.prose.items() if article or not marks or marks[-1].may_wrap}
+        return set(max(found, key=found.__getitem__)[0]) if found else set()
+
 
 def main_text(html: str | None) -> str:
     """The content blocks in page order, one per line."""
@@ -150,9 +200,9 @@ def main_text(html: str | None) -> str:
     page.close()
     page.flush()
     sizes = [(0, 0.0), *((n, linked / n) for _, n, linked, _, _ in page.blocks), (0, 0.0)]
-    tree = block_tree()
-    return "\n".join(text for i, (text, _, _, aside, article) in enumerate(page.blocks)
-                     if is_content(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], aside, article)))
+    tree, wrappers = block_tree(), page.wrappers()
+    return "\n".join(text for i, (text, _, _, marks, article) in enumerate(page.blocks)
+                     if is_content(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], not wrappers.issuperset(marks), article)))
 
 
 def main_text_of(html: Column | str) -> Column:

@@ -145,6 +145,27 @@ def test_main_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<body class='has-sidebar'>{}</body>", "<body class='sidebar-right'>{}</body>", "<div class='post no-comments'>{}</div>",
+    "<div class='post sidebar-right'>{}</div>", "<form id='page'>{}</form>", "<div class='sidebar-right'><main>{}</main></div>",
+    "<article class='post share'>{}</article>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_of_the_article_are_no_asides(wrapper, element):
+    story = "The story begins on a long road that leads over the hills and down to the sea."
+    comments = f"<div id='comments'><p>{'Nice to read. ' * 40}</p></div>"
+    page = f"<{element}><p>{story}</p><p>{story}</p></{element}>{comments}<footer>Our address and other things</footer>"
+    assert pages.main_text(wrapper.format(page)) == f"{story}\n{story}"
+
+
+def test_asides_with_articles_stay_asides():
+    story = "The story begins on a long road that leads over the hills and down to the sea."
+    related = "<aside class='related'><article><p>Another story that you may like to read.</p></article></aside>"
+    comment = "<div id='comments'><article class='comment'><p>I have been on this road myself, and it is long.</p></article></div>"
+    for element in ("article", "div"):
+        assert pages.main_text(f"<{element}><p>{story}</p></{element}>{related}{comment}") == story
+    assert pages.main_text("<div class='cookie-notice'><p>We use cookies to make this site work for you.</p></div>") == ""
+
+
 def test_licenses():
     notices = [licenses.Notice(a, b) for a, b in licenses.NOTICES.items()]
     found = licenses.find_licenses("Foo. Licnsed under the APACHE License, Version 2.0!", licenses.PHRASES, notices)
