@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Phrases that name a license, as words.
+#: Phrases that name a license, as words; misspelt ones are found too.
 PHRASES = {
     "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Short notices that are also found with errors, as words.
+#: Longer notices, found with errors, as words.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2",
     "released under the mit license": "mit",
@@ -26,7 +28,7 @@ NOTICES = {
     "licensed under a creative commons attribution sharealike": "cc-by-sa",
     "licensed under cc by sa": "cc-by-sa",
 }
-LETTERS_PER_ERROR = 12  # a notice may differ by one letter for every so many of its own
+LETTERS_PER_ERROR = 12  # a notice or phrase may differ by one letter for every so many of its own
 
 #: Lower-cases A-Z and blanks every other ASCII character that is no letter or digit.
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -72,6 +74,15 @@ class Notice:
         return found
 
 
+@cache
+def misspellings_of(phrase: str, label: str) -> Notice:
+    return Notice(phrase, label)
+
+
+def numbers_in(words: bytes) -> list[bytes]:
+    return regex.findall(rb"[0-9]+", words)
+
+
 def find_licenses(text: str | None, phrases: dict[str, str], notices: list[Notice]) -> dict:
     words = words_of(text)
     joined = b" " + b" ".join(words) + b" "
@@ -87,6 +98,9 @@ def find_licenses(text: str | None, phrases: dict[str, str], notices: list[Notic
             exact.append(span(label, at + 1, at + 1 + len(phrase)))
             at = joined.find(b" %s " % phrase.encode(), at + 1)
     places = sorted((errors / len(n.text), a, b, n.label) for n in notices for a, b, errors in n.matches(joined))
+    # Phrases say less than notices, so they come after them. Another number is another version, no misspelling.
+    places += sorted((errors / len(n.text), a, b, n.label) for n in (misspellings_of(*p) for p in phrases.items())
+                     for a, b, errors in n.matches(joined) if errors and numbers_in(joined[a:b]) == numbers_in(n.text))
     fuzzy: list[dict] = []
     taken: list[tuple[int, int]] = []
     for share, a, b, label in places:
@@ -101,10 +115,12 @@ def licenses_in(text: Column | str, phrases: dict[str, str] = PHRASES, notices:
 
     ``exact`` has every place where the words of a phrase stand one after
     another, ``fuzzy`` the places of notices with up to one error (a letter
-    added, left out or changed) for every 12 letters. Spans count words from 0.
-    A notice with e errors is cut into e + 1 parts, one of which any match holds
-    unchanged; only the places of such parts are matched with errors. Where notices
-    overlap, the one with the smallest share of errors counts.
+    added, left out or changed) for every 12 letters, and those of phrases with at
+    least one error and no more than that, their numbers unchanged. Spans count
+    words from 0. A notice with e errors is cut into e + 1 parts, one of which any
+    match holds unchanged; only the places of such parts are matched with errors.
+    Where notices overlap, the one with the smallest share of errors counts; a
+    misspelt phrase counts where no notice does.
 
     A null or empty text has no words and no places.
     """

@@ -174,6 +174,18 @@ def test_licenses():
     assert licenses.find_licenses(None, licenses.PHRASES, notices) == {"n_words": 0, "exact": [], "fuzzy": []}
 
 
+@pytest.mark.parametrize(("text", "places"), [
+    ("Licensed under the MIT Licence.", [("mit", 1, 5)]),
+    ("It is available under the MIT Licence", [("mit", 3, 7)]),
+    ("Use it under Apache Licence version 2", [("apache-2", 3, 7)]),
+    ("Apache Licence, Verson 2.0 or under the MIT Licence", [("apache-2", 0, 4), ("mit", 6, 10)]),
+    ("Apache License version2", [("apache-2", 0, 3)]), ("under Apache Licence version 1", []), ("under the Apache License version", []), ("under the MIT License", [])])
+def test_misspelt_license_phrases(text, places):
+    notices = [licenses.Notice(a, b) for a, b in licenses.NOTICES.items()]
+    found = licenses.find_licenses(text, licenses.PHRASES, notices)["fuzzy"]
+    assert sorted(((x["label"], x["start"], x["end"]) for x in found), key=lambda x: x[1]) == places
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     points = np.random.default_rng(1).normal(size=(300, 8))
