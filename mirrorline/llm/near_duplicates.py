@@ -46,6 +46,11 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(span_hashes(joined, starts[:len(starts) - size + 1], ends[size - 1:]))
 
 
+def node_of(grams: np.ndarray) -> int:
+    """One number for a set of n-grams."""
+    return int((grams * (grams >> np.uint64(29) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
+
+
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """Matrix of the pairs whose Jaccard similarity reaches ``similarity``."""
     sizes = np.array([len(s) for s in sets])
@@ -92,7 +97,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
 
     Words stand between ASCII white space, unchanged. A text of fewer than ``n``
     words is one n-gram. Null, empty and blank texts have no n-gram and no
-    link. Repeated rows are documents of their own that link to each other. A
+    link. Repeated rows are documents of their own that link to each other, and
+    rows with the same id but other texts are compared by their own text. A
     null id is kept and never names a class of others.
     """
     bands, rows = choose_bands(similarity, recall)
@@ -109,8 +115,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
                 continue
             least = np.concatenate([(grams * f[:, None]).min(1) for f in np.split(factors, bands)]).reshape(bands, rows)
             keys = (least * mixers).sum(1, dtype=np.uint64) * np.uint64(2 * bands + 1) + np.arange(bands, dtype=np.uint64)
-            node = (grams * (grams >> np.uint64(29) | np.uint64(1))).sum(dtype=np.uint64)
-            found.append({"node": node.view(np.int64), "bands": keys.view(np.int64)})
+            found.append({"node": node_of(grams), "bands": keys.view(np.int64)})
         return pa.array(found, SIGNATURE_TYPE)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -138,11 +143,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
         sets, about = [], {}
         for batch in tables:
             names = batch.schema.names
-            for row in zip(*[batch.column(names.index(c)).to_pylist() for c in ("node", "own", "copies", "text")],
-                           strict=True):
-                if row[0] not in about:  # a repeated row is already counted as a copy
-                    about[row[0]] = row[1:3]
-                    sets.append(ngram_set(row[3], n))
+            for node, own, copies, text in zip(
+                    *[batch.column(names.index(c)).to_pylist() for c in ("node", "own", "copies", "text")], strict=True):
+                if node in about:  # a repeated row is already counted as a copy
+                    continue
+                grams = ngram_set(text, n)
+                if node_of(grams) == node:  # rows with the same id can have other texts
+                    about[node] = own, copies
+                    sets.append(grams)
         block, copies = np.array(list(about.values())).T
         linked = similar_pairs(sets, similarity)
         np.fill_diagonal(linked, False)

@@ -85,6 +85,14 @@ def test_near_duplicates(docs, texts):
     assert 64 in left and 65 not in left and left.count(5) == 1
 
 
+def test_near_duplicates_with_one_id_on_two_texts(spark):
+    pick = random.Random(2)
+    a, b, x, y = (" ".join(f"w{i}" for i in pick.choices(range(300), k=100)) for _ in range(4))
+    rows = [(1, a), (1, x), (2, a + " more"), (3, y), (3, b), (4, b + " more")]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 0), (1, 1, 1), (2, 1, 1), (3, 3, 0), (3, 3, 1), (4, 3, 1)]
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (30, 40), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
