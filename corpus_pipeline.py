@@ -42,10 +42,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by the target weights; scarce ones can come twice."""
+    """Choose documents by the target weights.
+
+    The mix has twice the tokens of the given documents, and scarce ones come up to
+    four times, so that the weights hardly cost any document of the common sources.
+    """
     domain, epoch = fresh(docs.columns, "domain"), fresh(docs.columns, "epoch")
-    return mix_sources(with_domain(docs, domain), [domain, "lang", "source"], mixing_weights(), epoch_col=epoch
-                       ).select(docs.columns)
+    return mix_sources(with_domain(docs, domain), [domain, "lang", "source"], mixing_weights(), share=2.0, max_epochs=4,
+                       epoch_col=epoch).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,15 @@ def test_stages_keep_columns_and_clean_documents(spark, documents):
     assert [i for i in cut if cut[i] != unique[i]] == [51] and len(unique[51].split()) - len(cut[51].split()) == 55
 
 
+def test_mixing_follows_the_weights_and_keeps_every_document(spark):
+    langs = ["en"] * 60 + ["de"] * 13 + ["fr"] * 13 + ["es"] * 13
+    rows = [(99 * s + i, "x " * 10, lang, f"src{s}", 20) for s in range(4) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").toPandas()
+    assert mixed["doc_id"].nunique() == len(rows)
+    assert abs((mixed["source"] == "src0").mean() - 0.4) < 0.02
+
+
 def test_every_stage_takes_an_empty_table(spark, documents):
     docs = spark.read.parquet(f"{documents}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
