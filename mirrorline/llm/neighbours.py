@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -64,13 +64,18 @@ def leaf_numbers(root: Node, points: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_bins(root: Node, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves by best-bin-first search: the most promising open cluster comes next."""
-    queue, order, found = [(0.0, 0, root)], 0, []
-    while queue and len(found) < visits:
+def best_bins(root: Node, query: np.ndarray, visits: int, sizes: Mapping[int, int] | None = None,
+              rows: int = 0) -> list[int]:
+    """The first ``visits`` leaves by best-bin-first search: the most promising open cluster comes next.
+
+    The search goes on until the leaves, of the given ``sizes``, hold at least ``rows``.
+    """
+    queue, order, found, held = [(0.0, 0, root)], 0, [], 0
+    while queue and (len(found) < visits or held < rows):
         node = heapq.heappop(queue)[2]
         if not node.children:
             found.append(node.leaf)
+            held += (sizes or {}).get(node.leaf, 0)
         for child in node.children:
             order += 1
             heapq.heappush(queue, (-float(child.centre @ query), order, child))
@@ -112,11 +117,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
     ``sample_size`` vectors, and every vector is indexed by it. The exact
     neighbours of at most ``calibration_queries`` queries among all vectors show
     how many leaves must be visited, best bin first, until ``recall`` of them are
-    found; all queries visit as many. Scores are exact, and ties go to the
-    smaller id.
+    found; all queries visit as many, and more if these hold fewer than ``k``
+    candidates. Scores are exact, and ties go to the smaller id.
 
     A query finds all rows but those with its own id, and all of them if there
-    are fewer than ``k`` in the leaves it visits. Vectors that
+    are fewer than ``k`` in the table. Vectors that
     :func:`usable_vectors` leaves out and zero vectors take no part. Repeated
     rows are candidates of their own, but one query.
     """
@@ -138,10 +143,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
     candidates = written(packed(indexed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")), "leaf", "part"),
                          "candidates")
     chosen = table.where(is_query).select(F.col(id_col).cast("long").alias("id")).distinct()
-    queries = written(indexed.join(chosen, "id", "left_semi").dropDuplicates(["id"]), "queries")
+    queries = written(indexed.join(chosen, "id", "left_semi").groupBy("id").agg(
+        F.first("v").alias("v"), F.count("*").alias("copies")), "queries")
 
     trial = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(calibration_queries)
-    block = packed(trial.withColumn("all", F.lit(0)), "all").select(F.col("ids").alias("query_ids"),
+    block = packed(trial.select("id", "v", F.lit(0).alias("all")), "all").select(F.col("ids").alias("query_ids"),
                                                                   F.col("vectors").alias("query_vectors"))
     against = candidates.withColumn("all", F.lit(0)).join(F.broadcast(block.withColumn("all", F.lit(0))), "all").drop("all")
     truth = _top(against.mapInArrow(lambda b: _compare(b, k), MATCH_SCHEMA), k).join(
@@ -151,11 +157,12 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else leaves
 
     @F.arrow_udf("array<int>")
-    def visited(vectors: pa.Array) -> pa.Array:
-        return pa.array([best_bins(root, q, visits) for q in matrix(vectors.flatten(), vectors)], pa.list_(pa.int32()))
+    def visited(vectors: pa.Array, copies: pa.Array) -> pa.Array:
+        return pa.array([best_bins(root, q, visits, sizes, k + own) for q, own in
+                         zip(matrix(vectors.flatten(), vectors), copies.to_pylist(), strict=True)], pa.list_(pa.int32()))
 
     # Queries that visit a leaf meet its candidates in blocks.
-    visiting = queries.select("id", "v", F.explode(visited("v")).alias("leaf"))
+    visiting = queries.select("id", "v", F.explode(visited("v", "copies")).alias("leaf"))
     blocks = packed(visiting.withColumn("query_block", dealt(sum(sizes.values()) // 20, QUERY_BLOCK)),
                     "leaf", "query_block").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
     meetings = candidates.join(blocks, "leaf").repartition("query_block", F.pmod("leaf", F.lit(SLICES)))

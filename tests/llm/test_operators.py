@@ -225,6 +225,13 @@ def test_nearest_neighbours(vectors):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_a_query_in_a_small_outlying_cluster_finds_k_neighbours(spark):
+    rows = [(i, [1.0, 2.0] if i < 150 else [-2.0, -1.0]) for i in range(165)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id").isin(*range(0, 150, 7), 153)).groupBy("query_id").count().collect()
+    assert len(found) == 23 and {r["count"] for r in found} == {20}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert passages.remove_repeated_passages(none).count() == 0
