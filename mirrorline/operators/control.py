@@ -182,10 +182,11 @@ def checkpoint_of(control: DataFrame, where: Column) -> bytes | None:
     Exact repeats of it count once. Raises when no row or several rows match; returns None for a row
     without a checkpoint.
     """
-    rows = control.where(where).distinct().select("last_lsn_synced").limit(2).collect()
+    found = control.where(where).collect()  # the rows of one replication
+    rows = [row for i, row in enumerate(found) if row not in found[:i]]
     if len(rows) != 1:
         raise ValueError(f"expected one control row, found {len(rows)}")
-    v = rows[0][0]
+    v = rows[0]["last_lsn_synced"]
     return bytes(v) if v is not None else None
 
 

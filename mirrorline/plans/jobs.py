@@ -50,9 +50,10 @@ class ReplicationSpec:
 
     ``source`` is the snapshot of the source table, ``log`` its change log and
     ``commits`` the position-to-commit-time map. A live source gives ``log`` as
-    a function of a range's lower and upper position (None is open), and
-    ``high_water_mark``, a function that returns its newest position. The replica, staging and
-    control tables live at the three paths. ``keys`` defaults to the
+    a function of a range's lower and upper position (None is open), ``commits``
+    as a DataFrame or such a function, and ``high_water_mark``, a function that
+    returns its newest position. The replica, staging and control tables live at
+    the three paths. ``keys`` defaults to the
     catalog's primary key. ``snapshot_position`` is the position a file
     export was taken at; a live source needs none. ``oldest_retained`` is the
     oldest position the log still holds: a checkpoint below it means changes
@@ -68,7 +69,7 @@ class ReplicationSpec:
     staging_path: str
     control_path: str
     source: DataFrame | None = None
-    commits: DataFrame | None = None
+    commits: DataFrame | Callable[[bytes | None, bytes | None], DataFrame] | None = None
     keys: list[str] | None = None
     snapshot_position: bytes | None = None
     include_lower: bool = False
@@ -85,6 +86,10 @@ class ReplicationSpec:
         """The log, or at least its part between the two positions, both included."""
         return self.log if isinstance(self.log, DataFrame) else self.log(lower, upper)
 
+    def commit_times(self, lower: bytes | None, upper: bytes | None) -> DataFrame | None:
+        """The commit times, or at least those between the two positions, both included."""
+        return self.commits(lower, upper) if callable(self.commits) else self.commits
+
     def newest_position(self) -> bytes | None:
         if self.high_water_mark is not None:
             return self.high_water_mark()
@@ -127,8 +132,9 @@ def stage_changes(spec: ReplicationSpec, lower: bytes | None, upper: bytes | Non
     columns = [c for c in log.columns if c in source_types]
     changes = change_range_scan(log, lower, upper, include_lower=spec.include_lower, distinct=False)
     latest = latest_by_position(changes, keys, collation=spec.key_collation)
-    if spec.commits is not None:
-        latest = attach_commit_time(latest, spec.commits)
+    commits = spec.commit_times(lower, upper)
+    if commits is not None:
+        latest = attach_commit_time(latest, commits)
     else:
         latest = latest.withColumn("change_datetime", F.lit(None).cast("timestamp_ntz"))
     staged = change_envelope(latest, columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from ..functions.positions import HEX_PREFIX
 
@@ -51,6 +51,39 @@ def change_range_query(capture_instance: str, lower: bytes, upper: bytes, includ
             f"FROM {fn}({lo}, {hi}, N'all'){above}")
 
 
+#: Newest position that the source's change capture has recorded.
+HIGH_WATER_MARK_QUERY = "SELECT sys.fn_cdc_get_max_lsn() AS max_lsn"
+
+
+def commit_times_query(lower: bytes | None, upper: bytes | None) -> str:
+    """Source query for the commit times of the positions from ``lower`` to ``upper`` (None is open).
+
+    The source keeps one row per transaction with its position and the time it ended.
+    """
+    bounds = [f"[start_lsn] {sign} {HEX_PREFIX}{position.hex().upper()}"
+              for sign, position in ((">=", lower), ("<=", upper)) if position is not None]
+    where = " WHERE " + " AND ".join(bounds) if bounds else ""
+    return f"SELECT [start_lsn] AS lsn, [tran_end_time] AS change_datetime FROM cdc.[lsn_time_mapping]{where}"
+
+
+def _query_reader(spark: SparkSession, url: str, options: dict[str, str], query: str) -> DataFrameReader:
+    return (spark.read.format("jdbc").options(**options).option("url", url).option("query", query)
+            .option("preferTimestampNTZ", "true"))
+
+
+def jdbc_high_water_mark(spark: SparkSession, url: str, options: dict[str, str]) -> bytes | None:
+    """The newest position of the source's change capture; None before its first change."""
+    newest = _query_reader(spark, url, options, HIGH_WATER_MARK_QUERY).load().first()["max_lsn"]
+    return None if newest is None else bytes(newest)
+
+
+def jdbc_commit_times(spark: SparkSession, url: str, options: dict[str, str], lower: bytes | None = None,
+                      upper: bytes | None = None, fetch_size: int = 10_000) -> DataFrame:
+    """``lsn`` and ``change_datetime`` of the transactions between two positions, both included."""
+    reader = _query_reader(spark, url, options, commit_times_query(lower, upper))
+    return reader.option("fetchsize", str(fetch_size)).load()
+
+
 def jdbc_change_range(spark: SparkSession, url: str, capture_instance: str, options: dict[str, str],
                       lower: bytes, upper: bytes, include_lower: bool = False,
                       fetch_size: int = 10_000, cuts: Sequence[bytes] = ()) -> DataFrame:
@@ -63,11 +96,8 @@ def jdbc_change_range(spark: SparkSession, url: str, capture_instance: str, opti
     connection of its own.
     """
     def read(start: bytes, end: bytes, closed: bool) -> DataFrame:
-        return (
-            spark.read.format("jdbc").options(**options).option("url", url)
-            .option("query", change_range_query(capture_instance, start, end, closed))
-            .option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true").load()
-        )
+        query = change_range_query(capture_instance, start, end, closed)
+        return _query_reader(spark, url, options, query).option("fetchsize", str(fetch_size)).load()
 
     starts, ends = [lower, *cuts], [*cuts, upper]
     parts = [read(a, b, include_lower and i == 0) for i, (a, b) in enumerate(zip(starts, ends, strict=True))]

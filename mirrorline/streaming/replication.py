@@ -112,7 +112,8 @@ def stream_high_water_mark(streams: dict[str, DataFrame], path: str, checkpoint_
     """Track the highest position of each named change stream.
 
     A streaming aggregation: the running maximum per stream lives in the
-    state store, and every micro-batch writes the full result table.
+    state store, and every micro-batch writes the full result table. A stream
+    without rows has NULL.
     """
     tagged = None
     for name, s in streams.items():
@@ -120,30 +121,57 @@ def stream_high_water_mark(streams: dict[str, DataFrame], path: str, checkpoint_
         tagged = part if tagged is None else tagged.unionByName(part)
     marks = tagged.groupBy("table_name").agg(F.max("lsn").alias("max_lsn"))
 
+    spark = marks.sparkSession
+    names = spark.createDataFrame([(name, None) for name in streams], "table_name string, none binary")
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch.select("table_name", "max_lsn"), path)
+        store.write_version(names.join(batch, "table_name", "left").select("table_name", "max_lsn"), path)
 
+    if not store.table_exists(spark, path):
+        store.write_version(names.withColumnRenamed("none", "max_lsn"), path)
     return (
         marks.writeStream.outputMode("complete").foreachBatch(each)
         .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start()
     )
 
 
+def newer_than_staged(changes: DataFrame, staged: DataFrame, keys: list[str]) -> DataFrame:
+    """The changes of which ``staged`` holds no newer one of the same key."""
+    position = F.struct("lsn", "seq")
+    newest = staged.groupBy(*cols(keys)).agg(F.max(position).alias("_staged"))
+    return changes.join(newest, keys, "left").where(F.coalesce(position >= F.col("_staged"), F.lit(True))).select(
+        *cols(changes.columns))
+
+
 def stream_stage_changes(changes: DataFrame, commits: DataFrame, staging_path: str, keys: list[str],
                          source_types: dict[str, int], checkpoint_location: str,
                          lower: bytes | None = None) -> StreamingQuery:
     """Append the change stream to a staging table, one row per key per
-    micro-batch (the batch's last change), conformed and with commit time."""
+    micro-batch (the batch's last change), conformed and with commit time.
+
+    Merges apply what is staged in the order in which it was staged, so a change
+    that arrives after a newer one of its key is left out. Each batch is named
+    after the stream's id, which its checkpoint location keeps, and its number:
+    a repeated micro-batch replaces itself, and another stream's batches never do.
+    """
     spark = changes.sparkSession
     columns = [c for c in changes.columns if c in source_types]
+    table = StagingTable(spark, staging_path)
+
+    def staged_form(rows: DataFrame) -> DataFrame:
+        latest = latest_by_position(rows, keys)
+        return conform_types(change_envelope(attach_commit_time(latest, commits), columns), source_types)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by_position(change_rows(batch).where(in_range("lsn", lower, None)), keys)
-        staged = conform_types(change_envelope(attach_commit_time(latest, commits), columns), source_types)
-        table = StagingTable(spark, staging_path)
-        if not table.exists():
-            table.schema = staged.schema
-        table.append(staged, f"stream-{batch_id:012d}")  # a repeated micro-batch replaces itself
+        rows = change_rows(batch).where(in_range("lsn", lower, None))
+        oldest = rows.agg(F.min("lsn")).first()[0]
+        if oldest is not None:
+            name = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
+            earlier = table.read(without=name).where(in_range("lsn", oldest, None, include_lower=True))
+            table.append(newer_than_staged(staged_form(rows), earlier, keys), name)
+
+    if not table.exists():
+        table.append(staged_form(spark.createDataFrame([], changes.schema)))
 
     return (
         changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)

@@ -54,6 +54,23 @@ def test_change_range_query_text():
     assert "WHERE" not in jdbc.change_range_query("dbo_a", low, high, include_lower=True)
 
 
+def test_commit_time_and_newest_position_query_text():
+    assert jdbc.HIGH_WATER_MARK_QUERY == "SELECT sys.fn_cdc_get_max_lsn() AS max_lsn"
+    every = "SELECT [start_lsn] AS lsn, [tran_end_time] AS change_datetime FROM cdc.[lsn_time_mapping]"
+    assert jdbc.commit_times_query(None, None) == every
+    assert jdbc.commit_times_query(bytes(sc.pos(1)), bytes(sc.pos(255))) == (
+        every + " WHERE [start_lsn] >= 0x00000000000000000001 AND [start_lsn] <= 0x000000000000000000FF")
+
+
+def test_a_job_reads_the_commit_times_of_its_range(spark, tmp_path):
+    spec = sc.spec(spark, str(tmp_path))
+    asked = []
+    spec.commits = lambda lower, upper: asked.append((lower, upper)) or sc.commits(spark)
+    staged = jobs.stage_changes(spec, bytes(sc.pos(1)), bytes(sc.pos(3))).collect()
+    assert asked == [(bytes(sc.pos(1)), bytes(sc.pos(3)))]
+    assert {r["change_datetime"] for r in staged} == {sc.CREATED + dt.timedelta(minutes=i) for i in (2, 3)}
+
+
 @pytest.mark.parametrize("types,literal,expected", [
     (TIME, "'08:09:10.1234567'", "08:09:10.123456"),
     (TIME, "timestamp_ntz'1970-01-01 08:09:10.5'", "08:09:10.500000"),

@@ -1,10 +1,13 @@
 """Streaming replication: late and repeated rows, and restarts after a crash."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from mirrorline.operators.latest import latest_by_position
 from mirrorline.operators.merge import merge_changes
 from mirrorline.sources import store
+from mirrorline.sources.staging import StagingTable
 from mirrorline.streaming import replication as streams
 
 SCHEMA = "k int, v string"
@@ -84,3 +87,45 @@ def test_high_water_mark_stream(spark, tmp_path):
                                    str(tmp_path / "ckpt")).awaitTermination()
     assert [(r[0], bytes(r[1])) for r in store.read_current(spark, str(tmp_path / "marks")).collect()] == [
         ("t", bytes(pos(6)))]
+
+
+STAGED_TYPES = {"k": 56, "v": 167}
+
+
+def _stage(spark, tmp_path, rows, log, checkpoint):
+    """Let one more file of change rows arrive and stage it."""
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / log))
+    commits = spark.createDataFrame([], "lsn binary, change_datetime timestamp_ntz")
+    streams.stream_stage_changes(_stream(spark, str(tmp_path / log)), commits, str(tmp_path / "staging"), ["k"],
+                                 STAGED_TYPES, str(tmp_path / checkpoint)).awaitTermination()
+    return StagingTable(spark, str(tmp_path / "staging"))
+
+
+def _pending(table):
+    return sorted((r["k"], r["v"]) for r in table.pending().collect())
+
+
+def test_a_new_stream_stages_into_a_table_that_merged_batches_of_an_old_one(spark, tmp_path):
+    table = _stage(spark, tmp_path, [(pos(1), pos(1), 2, 1, "first")], "log-a", "ckpt-a")
+    table.mark_applied(None, datetime(2026, 1, 1))
+    assert _pending(table) == []
+    assert _pending(_stage(spark, tmp_path, [(pos(2), pos(1), 4, 1, "second")], "log-b", "ckpt-b")) == [(1, "second")]
+
+
+def test_a_late_change_is_not_staged_after_a_newer_one_of_its_key(spark, tmp_path):
+    table = _stage(spark, tmp_path, [(pos(9), pos(1), 4, 1, "new"), (pos(9), pos(2), 4, 2, "new")], "log", "ckpt")
+    table.mark_applied(None, datetime(2026, 1, 1))
+    late = [(pos(5), pos(1), 4, 1, "old"), (pos(9), pos(1), 4, 2, "old"), (pos(5), pos(1), 2, 3, "late but first")]
+    assert _pending(_stage(spark, tmp_path, late, "log", "ckpt")) == [(3, "late but first")]
+    assert _pending(_stage(spark, tmp_path, [(pos(10), pos(1), 1, 1, None)], "log", "ckpt")) == [
+        (1, None), (3, "late but first")]
+
+
+def test_streams_of_an_empty_log(spark, tmp_path):
+    log = str(tmp_path / "log")
+    assert _pending(_stage(spark, tmp_path, [], "log", "ckpt")) == []
+    streams.stream_high_water_mark({"t": _stream(spark, log)}, str(tmp_path / "marks"), str(tmp_path / "c2")).awaitTermination()
+    assert [tuple(r) for r in store.read_current(spark, str(tmp_path / "marks")).collect()] == [("t", None)]
+    streams.init_tracked_table(spark.createDataFrame(BASE, SCHEMA), str(tmp_path / "replica"))
+    streams.stream_sync(_stream(spark, log), str(tmp_path / "replica"), ["k"], str(tmp_path / "c3")).awaitTermination()
+    assert sorted(streams.read_tracked(spark, str(tmp_path / "replica")).collect()) == BASE
