@@ -11,9 +11,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from . import catalog_queries, change_queries, control_queries, staging_queries
+from . import catalog_queries, change_queries, control_queries, history_queries, report_queries, staging_queries
 
-MODULES = (catalog_queries, change_queries, control_queries, staging_queries)
+MODULES = (catalog_queries, change_queries, control_queries, history_queries, report_queries, staging_queries)
 
 
 def available() -> dict:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, TimestampNTZType, TimestampType
 
 from ..functions.names import cols
-from ..functions.positions import in_range
-from ..sources.scans import CHANGE_OPS, OP_DELETE, OP_INSERT
+from ..functions.positions import in_range, to_hex_text
+from ..sources.scans import CHANGE_OPS, OP_AFTER_IMAGE, OP_BEFORE_IMAGE, OP_DELETE, OP_INSERT
 from .envelope import attach_commit_time
 from .latest import first_by_position, latest_by_position
 from .merge import merge_changes
@@ -86,7 +87,7 @@ def key_change_history(log: DataFrame, commits: DataFrame, key_col: str, key_val
     return timed.withColumn("version_no", F.col("version_no").cast("int"))
 
 
-def version_history(snapshot: DataFrame, log: DataFrame, commits: DataFrame, keys: list[str]) -> DataFrame:
+def version_history(snapshot: DataFrame, log: DataFrame, commits: DataFrame | None, keys: list[str]) -> DataFrame:
     """Every version of every row, with the positions and times between which it held.
 
     A snapshot row holds from NULL until its key's first change; the image of an
@@ -94,11 +95,13 @@ def version_history(snapshot: DataFrame, log: DataFrame, commits: DataFrame, key
     change (``to_lsn``), which is NULL for the current version. A delete ends a
     version without beginning one. Of a key's changes at one position only the
     last counts. ``valid_from`` and ``valid_to`` are the commit times, NULL where
-    the map lacks the position; they never decide the order.
+    the map lacks the position or there is no map; they never decide the order.
 
     Only keys, positions and times are put in order, in ranges, so a key that
     holds much of the log is spread over tasks; the row images join afterwards.
     """
+    if commits is None:
+        commits = log.sparkSession.createDataFrame([], "lsn binary, change_datetime timestamp_ntz")
     changes = change_rows(log)
     positions = attach_commit_time(changes.select(*cols(keys), "lsn").distinct(), commits)
     newest_first = number_in_order(positions, [*[F.col(k).asc() for k in keys], F.col("lsn").desc()])
@@ -120,6 +123,46 @@ def version_history(snapshot: DataFrame, log: DataFrame, commits: DataFrame, key
     return original.unionByName(changed)
 
 
+def _value_text(c: Column, kind: DataType) -> Column:
+    """A value as text that keeps every digit: microseconds, decimals to their scale, bytes as '0x' hex."""
+    if isinstance(kind, BinaryType):
+        return to_hex_text(c)
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return c.cast("string")
+
+
+def field_changes(log: DataFrame, columns: list[str], id_columns: list[str]) -> DataFrame:
+    """One row per column that an update changed: ``column_name``, ``old_value`` and ``new_value`` as text.
+
+    An update's before-image and after-image have one (``lsn``, ``seq``); one
+    without the other gives nothing, and copies of a row count once. Values
+    compare exactly, and NULL equals only NULL. ``id_columns`` are the after-image's.
+    """
+    image = F.struct(*cols(dict.fromkeys([*id_columns, *columns])))
+    sides = {"old": OP_BEFORE_IMAGE, "new": OP_AFTER_IMAGE}
+    pairs = log.where(F.col("op").isin(*sides.values())).groupBy("lsn", "seq").agg(
+        *[F.first(F.when(F.col("op") == op, image), ignorenulls=True).alias(side) for side, op in sides.items()])
+    changed = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.struct(
+        F.lit(c).alias("column_name"), _value_text(F.col("old")[c], log.schema[c].dataType).alias("old_value"),
+        _value_text(F.col("new")[c], log.schema[c].dataType).alias("new_value"))) for c in columns]
+    return (pairs.where("old IS NOT NULL AND new IS NOT NULL")
+            .select("lsn", "seq", *[F.col("new")[c].alias(c) for c in id_columns], F.explode(F.array_compact(F.array(*changed))).alias("c"))
+            .select("lsn", "seq", *cols(id_columns), "c.*"))
+
+
+def corrections(expected: DataFrame, actual: DataFrame, keys: list[str], op: str = "cdc_operation") -> DataFrame:
+    """The changes that turn ``actual`` into ``expected``: deletes of rows that only
+    it has, inserts of those it lacks, and updates of those where any column differs."""
+    names = expected.columns
+    joined = expected.select(*cols(keys), F.struct(*cols(names)).alias("_expected")).join(
+        actual.select(*cols(keys), F.struct(*cols(names)).alias("_actual")), keys, "full_outer")
+    kind = (F.when(F.col("_expected").isNull(), OP_DELETE).when(F.col("_actual").isNull(), OP_INSERT)
+            .when(~F.col("_expected").eqNullSafe(F.col("_actual")), OP_AFTER_IMAGE))
+    return joined.select(kind.cast("bigint").alias(op), F.coalesce("_expected", "_actual").alias("_row")).where(
+        F.col(op).isNotNull()).select(op, "_row.*")
+
+
 def reconcile(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
     """Keys whose rows differ between two versions of a table.
 

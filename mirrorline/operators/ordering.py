@@ -54,6 +54,35 @@ def running_totals(df: DataFrame, order: list[Column], columns: list[str], parti
             .drop("_part", *[f"_{c}" for c in columns]))
 
 
+def in_ranges(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """The rows dealt into ranges of the ``order`` columns (ascending, NULL first), numbered by ``_part``."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def with_nearest(ranged: DataFrame, order: list[str], values: dict[str, Column], following: bool = False) -> DataFrame:
+    """Add each of ``values`` as the nearest earlier row has it, or the nearest
+    later one if ``following``. Rows where the value is NULL are passed over.
+
+    ``ranged`` comes from :func:`in_ranges` with the same ``order``, which must
+    be unique. Each range is searched by a window of its own; what the ranges
+    before it leave is one row per range.
+    """
+    ends = F.min_by if following else F.max_by
+    place = F.struct(*order)
+    last = ranged.groupBy("_part").agg(*[ends(v, F.when(v.isNotNull(), place)).alias(f"_{n}") for n, v in values.items()])
+    parts = Window.orderBy(F.desc("_part") if following else F.asc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("_part", *[F.last(f"_{n}", ignorenulls=True).over(parts).alias(f"_{n}") for n in values])
+    rows = [F.col(c).desc_nulls_last() if following else F.col(c).asc_nulls_first() for c in order]
+    within = Window.partitionBy("_part").orderBy(*rows).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(carried), "_part")
+            .withColumns({n: F.coalesce(F.last(v, ignorenulls=True).over(within), F.col(f"_{n}"))
+                          for n, v in values.items()})
+            .drop(*[f"_{n}" for n in values]))
+
+
 def with_previous(numbered: DataFrame, columns: list[str], row_no: str = "row_no",
                   prefix: str = "previous_") -> DataFrame:
     """Add the previous row's ``columns`` (by ``row_no``) as ``previous_<c>``;

@@ -45,6 +45,13 @@ def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that a Spark write has finished."""
+    fs, jpath, jvm = _fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
+    return sorted(p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return fs.exists(jpath)

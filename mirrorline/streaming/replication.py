@@ -27,6 +27,7 @@ from ..operators.history import change_rows
 from ..operators.latest import latest_by_position
 from ..sources import store
 from ..sources.staging import StagingTable
+from .feeds import batch_name
 
 POSITION_COLUMNS = ["_lsn", "_seq", "_deleted"]
 
@@ -166,7 +167,7 @@ def stream_stage_changes(changes: DataFrame, commits: DataFrame, staging_path: s
         rows = change_rows(batch).where(in_range("lsn", lower, None))
         oldest = rows.agg(F.min("lsn")).first()[0]
         if oldest is not None:
-            name = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
+            name = batch_name(spark, batch_id)
             earlier = table.read(without=name).where(in_range("lsn", oldest, None, include_lower=True))
             table.append(newer_than_staged(staged_form(rows), earlier, keys), name)
 

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from mirrorline.operators.latest import latest_by_position
 from mirrorline.operators.merge import merge_changes
 from mirrorline.sources import store
 from mirrorline.sources.staging import StagingTable
+from mirrorline.streaming import feeds
 from mirrorline.streaming import replication as streams
 
 SCHEMA = "k int, v string"
@@ -129,3 +131,46 @@ def test_streams_of_an_empty_log(spark, tmp_path):
     streams.init_tracked_table(spark.createDataFrame(BASE, SCHEMA), str(tmp_path / "replica"))
     streams.stream_sync(_stream(spark, log), str(tmp_path / "replica"), ["k"], str(tmp_path / "c3")).awaitTermination()
     assert sorted(streams.read_tracked(spark, str(tmp_path / "replica")).collect()) == BASE
+
+
+COMMITS = "lsn binary, change_datetime timestamp_ntz"
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_distinct_changes_survive_a_crash(spark, tmp_path, monkeypatch, files):
+    _write_arrivals(spark, str(tmp_path / "log"))
+    changes = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files).parquet(str(tmp_path / "log"))
+    feed, folders = str(tmp_path / "feed"), feeds.store.committed_folders
+    calls = []
+
+    def stop_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return folders(*args)
+
+    monkeypatch.setattr(feeds.store, "committed_folders", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        feeds.stream_distinct_changes(changes, feed, str(tmp_path / "ckpt")).awaitTermination()
+    feeds.stream_distinct_changes(changes, feed, str(tmp_path / "ckpt")).awaitTermination()
+    got = [tuple(r) for r in feeds.read_feed(spark, feed, changes.schema).collect()]
+    assert sorted(got, key=str) == sorted({(bytes(r[0]), bytes(r[1]), *r[2:]): r for b in ARRIVALS for r in b}.values(), key=str)
+
+
+def test_commit_times_before_with_and_after_their_changes(spark, tmp_path):
+    log, commits, feed = (str(tmp_path / name) for name in ("log", "commits", "feed"))
+    times = {i: datetime(2026, 1, i) for i in range(1, 6)}
+    steps = [([], [3, 5]), ([0, 1], [2]), ([2, 3], []), ([], [1, 4, 3])]  # position 6 never gets a time
+    for batches, arriving in steps:
+        for i in batches:
+            spark.createDataFrame(ARRIVALS[i], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        spark.createDataFrame([(pos(i), times[i]) for i in arriving], COMMITS).coalesce(1).write.mode("append").parquet(commits)
+        spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        changes = spark.readStream.schema(LOG_SCHEMA).parquet(log)
+        feeds.stream_commit_times(changes, spark.readStream.schema(COMMITS).parquet(commits), feed, ["k"],
+                                  str(tmp_path / "ckpt")).awaitTermination()
+    got = [(bytes(r["lsn"]), bytes(r["seq"]), r["op"], r["k"], r["change_datetime"])
+           for r in feeds.read_timed_changes(spark, feed, changes, ["k"]).collect()]
+    expected = {(bytes(r[0]), bytes(r[1]), r[2], r[3], times.get(int.from_bytes(r[0], "big")))
+                for b in ARRIVALS for r in b if r[2] != 3}
+    assert sorted(got, key=str) == sorted(expected, key=str)
