@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from .divergence import audit_sources
 from .exact_search import exact_top_k
+from .hard_negatives import mine_hard_negatives
 from .languages import language_of, train_language_model
 from .licenses import licenses_in
 from .mixing import mix_sources
@@ -17,6 +20,7 @@ from .passages import remove_repeated_passages
 from .repeated_bytes import remove_repeated_bytes
 from .repeats import removed_length
 from .tables import read_table
+from .token_files import read_token_files, write_token_files
 
 #: Shares of the languages within each domain of the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -109,3 +113,21 @@ def repeated_byte_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id", "repeats.n_bytes", removed_length(F.col("repeats.removed")).alias("n_removed"),
                        F.size("repeats.removed").cast("long").alias("n_spans"),
                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, where one label in seven is taken for the next one."""
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read_table(spark, base_dir, "embeddings").withColumn("label", mislabelled)
+    return mine_hard_negatives(table, F.col("vec_id") % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each source's words differ from those of its language and of the language's other sources."""
+    return audit_sources(read_table(spark, base_dir, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document stands in the binary token files of the corpus, read back from them."""
+    folder = new_work_dir(spark, "tokens")
+    return read_token_files(write_token_files(read_table(spark, base_dir, "documents"), folder), folder)

@@ -11,8 +11,8 @@ QUERY_BLOCK = 512
 SLICES = 8  # tasks that share the candidates of one block of queries
 
 
-def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``v`` (doubles) of the vectors that can be compared.
+def usable_vectors(table: DataFrame, id_col: str, vector_col: str, **more: Column) -> DataFrame:
+    """``id`` and ``v`` (doubles) of the vectors that can be compared, and the columns ``more``.
 
     Left out are null ids, null and empty vectors, those holding a null or
     non-finite component, and those whose length is not the most frequent one
@@ -20,7 +20,8 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """
     v = F.col(vector_col).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.select(F.col(id_col).cast("long").alias("id"), v.alias("v")).where(
+    rows = table.select(F.col(id_col).cast("long").alias("id"), v.alias("v"),
+                        *[value.alias(name) for name, value in more.items()]).where(
         F.col(id_col).isNotNull() & (F.size(v) > 0) & finite)
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     return rows.where(F.size("v") == (common["n"] if common else 0))
