@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,25 +23,63 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .tables import written
-from .tokens import WordTokenizer
+from .tokens import END_OF_TEXT, SPLIT_PATTERN
 
 NO_ID = -(1 << 63)  # stands for a document without id
-
-
-class VocabularyTokenizer(WordTokenizer):
-    """The word memory of :class:`WordTokenizer` over the ``tokenizers`` library and its vocabulary file."""
+REMEMBERED = 400_000
+#: How the vocabulary cuts ASCII text before merging bytes.
+ASCII_WORD = re.compile(SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", r"\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]")
+                        .replace(r"\p{N}", "[0-9]"), re.ASCII)
+#: A line feed with a word right after it.
+LINE_BREAK = re.compile(r"\n(?=\S)")
+#: A blank between other white space (or at the end) belongs to a longer run, so cutting there changes ids.
+BLANK_IN_RUN = re.compile(r"\s (?:\s|$)")
+
+
+class VocabularyTokenizer:
+    """The ``tokenizers`` library with a memory of about ``REMEMBERED`` words.
+
+    No token goes on from a word into white space, and of white space before a
+    word the last character stands alone unless it is a blank. So a text's ids are
+    those of its lines with a line feed's between them, and a line's ids are those
+    of its words, each with the blank before it. In ASCII text, words are cut as
+    the vocabulary itself does, so that punctuation makes no new ones.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def ids(self, text: str) -> bytes:
+        """The text's ids, four bytes each."""
+        if END_OF_TEXT in text:
+            return self._encode([text])[0]
+        parts: list[str] = []
+        for number, line in enumerate(LINE_BREAK.split(text)):
+            if number:
+                parts.append("\n")
+            if line.isascii():
+                parts += ASCII_WORD.findall(line)
+            elif BLANK_IN_RUN.search(line):
+                parts.append(line)
+            else:
+                first, *words = line.split(" ")
+                parts.append(first)
+                parts += [" " + word for word in words]
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [part for part in set(parts) if part not in known]
+        known.update(zip(new, self._encode(new), strict=True))
+        return b"".join([known[part] for part in parts])
 
 
 @cache
@@ -146,7 +185,8 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
             yield batch.select(["shard", "base", "n_docs"])
 
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    ordered = docs.select(key.alias("id"), encoded(text_col).alias("ids")).withColumn("tie", F.xxhash64("ids"))
+    tokens = written(docs.select(key.alias("id"), encoded(text_col).alias("ids")), "token-ids")  # ranges are sampled first
+    ordered = tokens.withColumn("tie", F.xxhash64("ids"))
     ordered = ordered.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "ids")
     shards = written(ordered.mapInArrow(write, "shard long, n_docs long, n_ids long, lengths binary"), "shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
