@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as part of a page's body.
 UNSEEN = {"head", "title", "script", "style", "noscript", "template", "svg", "select", "textarea", "iframe", "button"}
+#: Elements that can stand in the head; any other ends it.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that do not interrupt a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -39,7 +41,8 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
             "tr": {"tr"}}
 
 #: Labelled blocks: words, link density, words and link density before, the same
-#: after, in an element announced as aside, in an article element; is it content?
+#: after, in an element announced as aside, in an article element (-1: outside the
+#: one that holds the page's article); is it content?
 LABELLED_BLOCKS = [
     # articles: long, short and linking paragraphs, titles
     (80, .00, 60, .00, 95, .00, 0, 1, 1), (45, .05, 9, .00, 70, .00, 0, 1, 1), (9, .00, 8, .00, 80, .00, 0, 1, 1),
@@ -84,7 +87,9 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> tuple | b
 
 @cache
 def block_tree() -> tuple | bool:
-    table = np.array(LABELLED_BLOCKS, float)
+    # What would be content on a page without an article element is a notice or comment outside of one.
+    outside = [(*block[:-2], -1, 0) for block in LABELLED_BLOCKS if block[-2:] == (0, 1)]
+    table = np.array(LABELLED_BLOCKS + outside, float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 
@@ -131,7 +136,8 @@ class Flattener(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.parts: list[str] = []
-        self.links = self.linked = 0
+        self.linked = 0
+        self.link: int | None = None  # how many elements were open when the open link began
         self.blocks: list[tuple[str, int, int, tuple[Mark, ...], bool]] = []
         self.articles = 0
         self.prose: Counter[tuple[tuple[Mark, ...], int]] = Counter()  # words outside links by marks and article
@@ -146,13 +152,15 @@ class Flattener(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
-            self.links += 1
+        if tag not in HEAD_CONTENT:
+            self.end_head()
+        if tag == "a":  # a link ends the one before it, and an anchor is none
+            self.link = len(self.open) if any(name == "href" for name, _ in attrs) else None
         if tag not in INLINE:
             self.flush()
             if tag not in VOID:
                 while self.open and (self.open[-1][0] == "p" or tag in ENDED_BY.get(self.open[-1][0], ())):
-                    self.open.pop()
+                    self.end(len(self.open) - 1)
                 around = self.open[-1] if self.open else Element()
                 mark = mark_of(tag, attrs, any(e.tag == "article" for e in self.open))
                 is_article = tag in ARTICLE_ELEMENTS
@@ -163,22 +171,35 @@ class Flattener(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(0, self.links - 1)
+            self.link = None
         if tag not in INLINE:
             self.flush()
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
-                    del self.open[i:]
+                    self.end(i)
                     break
 
+    def end(self, i: int) -> None:
+        """End the ``i``-th open element, and with it all that began within."""
+        del self.open[i:]
+        if self.link is not None and self.link > i:
+            self.link = None
+
+    def end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self.end(len(self.open) - 1)
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
-            if self.links:
+            if self.link is not None:
                 self.linked += len(data.split())
 
-    def wrappers(self) -> set[Mark]:
-        """Marks of the elements that contain the page's article, which therefore announce nothing.
+    def place(self) -> tuple[set[Mark], bool]:
+        """Where the page's article is: the marks around it, which therefore announce nothing,
+        and whether it has an article element.
 
         The article is the longest text, where each mark around it and the lack of
         an article element count against it. Text that directly belongs to an
@@ -186,7 +207,8 @@ class Flattener(HTMLParser):
         """
         found = {(marks, article): words / MARK_WEIGHT ** (len(marks) + (not article))
                  for (marks, article), words in self.prose.items() if article or not marks or marks[-1].may_wrap}
-        return set(max(found, key=found.__getitem__)[0]) if found else set()
+        marks, article = max(found, key=found.__getitem__) if found else ((), 0)
+        return set(marks), article > 0
 
 
 def main_text(html: str | None) -> str:
@@ -200,9 +222,10 @@ def main_text(html: str | None) -> str:
     page.close()
     page.flush()
     sizes = [(0, 0.0), *((n, linked / n) for _, n, linked, _, _ in page.blocks), (0, 0.0)]
-    tree, wrappers = block_tree(), page.wrappers()
+    tree, (wrappers, has_element) = block_tree(), page.place()
     return "\n".join(text for i, (text, _, _, marks, article) in enumerate(page.blocks)
-                     if is_content(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], not wrappers.issuperset(marks), article)))
+                     if is_content(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], not wrappers.issuperset(marks),
+                                          1 if article else -has_element)))
 
 
 def main_text_of(html: Column | str) -> Column:

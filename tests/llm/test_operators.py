@@ -165,6 +165,27 @@ def test_wrappers_of_the_article_are_no_asides(wrapper, element):
     assert pages.main_text(wrapper.format(page)) == f"{story}\n{story}"
 
 
+STORY = "The story begins on a long road that leads over the hills and down to the sea."
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><p>{0}</p><p>{0}</p></body></html>",
+    "<html><head><title>T</title><meta charset=utf-8><p>{0}<p>{0}",
+    "<head><title>T</title><script>x</script>{0}<p>{0}</p>",
+    "<ul><li><a href='/'>Home<li><a href='/news'>News</ul><div><p>{0}</p><p>{0}</p></div>",
+    "<nav><a href='/'>Home</nav><article><p>{0}</p><p>{0}</p></article>",
+    "<div><a name=top><p>{0}</p><p>{0}</p></div>",
+    "<article><p>{0}</p><p>{0}</p></article><div class='gdpr'><p>We keep data about your visit, as the law allows us to.</p></div>",
+    "<div class='disqus'><p>I have been on this road myself, and it is long.</p></div><article><p>{0}</p><p>{0}</p></article>"])
+def test_open_ended_heads_and_links_and_text_outside_the_article(page):
+    assert pages.main_text(page.format(STORY)) == f"{STORY}\n{STORY}"
+
+
+def test_a_teaser_in_an_article_element_leaves_the_story_outside_it():
+    page = f"<div><p>{STORY}</p><p>{STORY}</p></div><article><a href='/b'>Another story</a></article>"
+    assert pages.main_text(page).startswith(f"{STORY}\n{STORY}")
+
+
 def test_asides_with_articles_stay_asides():
     story = "The story begins on a long road that leads over the hills and down to the sea."
     related = "<aside class='related'><article><p>Another story that you may like to read.</p></article></aside>"
