@@ -10,13 +10,16 @@ begin alike stand together, and the first of them names the earliest block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .repeats import BASE, BYTE_VALUES, bucket_edges, in_blocks, pack_sorted, power_table, spans_of, unpack_sorted
+from .repeats import (BASE, BYTE_VALUES, bucket_of, filled_buckets, in_blocks, pack_sorted, power_table, spans_of,
+                      unpack_sorted)
 
 SEED = 24  # bytes of the strings whose hashes are compared within a window
 RESULT_SQL = "struct<n_bytes: long, kept: binary, removed: array<struct<start: int, end: int>>>"
@@ -119,14 +122,19 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         owner = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
         return owner, *(np.concatenate([f[i] for f in found]) for i in range(3))
 
+    def answered(step: int, home: np.ndarray, answers: pa.Table) -> Iterator[tuple[int, int, bytes]]:
+        """Where each bucket with an answer begins and ends among the rising ``home``, and the answer's bits."""
+        answers = answers.filter(pc.equal(answers.column("step"), step))
+        full, starts, ends = filled_buckets(home)
+        at = np.searchsorted(full, answers.column("bucket").to_numpy())
+        return zip(starts[at].tolist(), ends[at].tolist(), answers.column("bits").to_pylist(), strict=True)
+
     def spread(triggers: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The first round's answers, for each phrase."""
         values, which = np.unique(triggers, return_inverse=True)
-        shared, edges = np.zeros(len(values), bool), bucket_edges(values, buckets)
-        for number, bucket, bits in zip(*(answers.column(c).to_pylist() for c in ("step", "bucket", "bits")), strict=True):
-            if number == 1:
-                a, b = edges[bucket], edges[bucket + 1]
-                shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        shared = np.zeros(len(values), bool)
+        for a, b, bits in answered(1, bucket_of(values, buckets), answers):
+            shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         return shared[which]
 
     def dictionary(texts: list[bytes], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, triggers: np.ndarray,
@@ -138,8 +146,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         which = np.array([known.setdefault(texts[d][a:b], len(known)) for d, a, b in rows], np.int64)
         trigger = np.zeros(len(known), np.uint64)
         trigger[which] = triggers[at]
-        limits = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
-        home = np.searchsorted(limits, trigger, side="right") - 1
+        home = bucket_of(trigger, buckets)
         order = np.argsort(home, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
@@ -148,11 +155,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
 
     def send_triggers(table: pa.Table) -> pa.Table:
         own = np.unique(parse(read(table)[1])[3])
-        edges = bucket_edges(own, buckets)
-        full = np.flatnonzero(np.diff(edges))
+        full, starts, ends = filled_buckets(bucket_of(own, buckets))
         return pa.table({"bucket": pa.array(full, pa.int32()),
                          "block": pa.array([table.column("block")[0].as_py()] * len(full), pa.int32()),
-                         "hashes": pa.array([pack_sorted(own[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
+                         "hashes": pa.array([pack_sorted(own[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())})
 
     def replies(step: int, table: pa.Table, found: list[np.ndarray]) -> pa.Table:
         hit = [i for i, bits in enumerate(found) if bits.any()]
@@ -177,10 +183,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         block, texts = table.column("block")[0].as_py(), read(table)[1]
         parsed = parse(texts)
         distinct, own, home, _, _ = dictionary(texts, *parsed, spread(parsed[3], answers))
-        edges = np.searchsorted(home, np.arange(buckets + 1))
         rows = [(b, block, b"".join(distinct[x:y]), np.array([len(p) for p in distinct[x:y]], np.int32).tobytes(),
                  own[x:y].tobytes())
-                for b, (x, y) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if x < y]
+                for b, x, y in zip(*(part.tolist() for part in filled_buckets(home)), strict=True)]
         return pa.table([list(c) for c in zip(*rows, strict=True)], schema=schema) if rows else schema.empty_table()
 
     def answer_phrases(table: pa.Table) -> pa.Table:
@@ -202,11 +207,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
         sizes = np.array([len(p) - window + 1 for p in distinct], np.int64)
         offsets = np.append(0, np.cumsum(sizes))
         repeated = np.zeros(offsets[-1], bool)
-        edges = offsets[np.searchsorted(home, np.arange(buckets + 1))]
-        for step, bucket, bits in zip(*(answers.column(c).to_pylist() for c in ("step", "bucket", "bits")), strict=True):
-            if step == 2:
-                a, b = edges[bucket], edges[bucket + 1]
-                repeated[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        for first, last, bits in answered(2, home, answers):
+            a, b = offsets[first], offsets[last]
+            repeated[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         for phrase, number in zip(at.tolist(), which.tolist(), strict=True):
             flags[owner[phrase]][starts[phrase]:ends[phrase]] = repeated[offsets[number]:offsets[number + 1]]
 

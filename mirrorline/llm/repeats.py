@@ -21,6 +21,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2*
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(2026).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 LOWEST = -(1 << 63)
+MOST_RANGES = 1 << 14
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -63,10 +64,15 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted hashes; buckets are equal ranges of values."""
-    limits = [(b << 64) // buckets for b in range(buckets)]
-    return np.append(np.searchsorted(hashes, np.array(limits, np.uint64)), len(hashes))
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash. Buckets are equal ranges of values, so those of sorted hashes rise."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def filled_buckets(home: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that occur in the rising numbers ``home``, and where each begins and ends."""
+    found, starts = np.unique(home, return_index=True)
+    return found, starts, np.append(starts[1:], len(home)).astype(np.int64)
 
 
 def earlier(blocks: list[int], hashes: list[np.ndarray]) -> list[np.ndarray]:
@@ -84,18 +90,28 @@ def earlier(blocks: list[int], hashes: list[np.ndarray]) -> list[np.ndarray]:
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int]:
     """Rows as ``block``, ``id`` and ``row``, the whole row as a struct; and the bytes of all texts.
 
-    A null id counts as the smallest.
+    Blocks are ranges of ids, found from at most ``MOST_RANGES`` percentiles,
+    however large the corpus. A null id counts as the smallest.
     """
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     count = max(1, round(total / block_bytes))
-    shares = [i / count for i in range(1, count)]
-    bounds = docs.agg(F.percentile_approx(key, shares, 100 * count)).first()[0] if shares else []
-    limits = np.array(bounds or [], np.int64)
+    ranges = min(count, MOST_RANGES)
+    shares = [i / ranges for i in range(1, ranges)]
+    first, bounds = docs.agg(F.min(F.col(id_col).cast("long")), F.percentile_approx(key, [*shares, 1.0], 100 * ranges)).first()
+    limits = np.array(bounds or [0], np.int64)
+    begins = np.append(first or 0, limits[:-1])
+    within = -(-count // ranges)  # blocks in a range, at equal distances of ids
 
     @F.arrow_udf("int")
     def block_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(limits, ids.to_numpy(zero_copy_only=False), side="left"), pa.int32())
+        ids = ids.to_numpy(zero_copy_only=False)
+        number = np.minimum(np.searchsorted(limits, ids, side="left"), len(limits) - 1)
+        if within == 1:
+            return pa.array(number, pa.int32())
+        low, high = (edge[number].astype(np.float64) for edge in (begins, limits))
+        part = np.clip((ids - low) / np.maximum(high - low, 1) * within, 0, within - 1)
+        return pa.array(number * within + part.astype(np.int64), pa.int32())
 
     return docs.select(block_of(key).alias("block"), key.alias("id"), F.struct(*docs.columns).alias("row")), total
 
@@ -125,10 +141,9 @@ def with_repeats(docs: DataFrame, hashes: Callable[[bytes], np.ndarray], result:
     def send(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
         own = np.unique(np.concatenate(read(table)[2]))
-        edges = bucket_edges(own, buckets)
-        full = np.flatnonzero(np.diff(edges))
+        full, starts, ends = filled_buckets(bucket_of(own, buckets))
         return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([block] * len(full), pa.int32()),
-                         "hashes": pa.array([pack_sorted(own[edges[b]:edges[b + 1]]) for b in full], pa.binary())})
+                         "hashes": pa.array([pack_sorted(own[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         blocks = table.column("block").to_pylist()
@@ -147,9 +162,9 @@ def with_repeats(docs: DataFrame, hashes: Callable[[bytes], np.ndarray], result:
         sizes = np.array([len(x) for x in own])
         owners = np.repeat(ids, sizes)
         before = np.zeros(len(values), bool)
-        edges = bucket_edges(values, buckets)
-        for bucket, bits in zip(answers.column("bucket").to_pylist(), answers.column("bits").to_pylist(), strict=True):
-            a, b = edges[bucket], edges[bucket + 1]
+        full, starts, ends = filled_buckets(bucket_of(values, buckets))
+        at = np.searchsorted(full, answers.column("bucket").to_numpy())
+        for a, b, bits in zip(starts[at], ends[at], answers.column("bits").to_pylist(), strict=True):
             before[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         repeated = before[which] | (owners[first][which] < owners)
         parts = np.split(repeated, np.cumsum(sizes)[:-1])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorline.llm import languages, licenses, near_duplicates, packing, pages, passages, repeated_bytes
+from mirrorline.llm import languages, licenses, near_duplicates, packing, pages, passages, repeated_bytes, repeats
 from mirrorline.llm.components import connected_components
 from mirrorline.llm.exact_search import exact_top_k
 from mirrorline.llm.mixing import mix_sources
@@ -72,6 +72,15 @@ def test_repeated_bytes(docs, texts, block_bytes):
     assert got == removed(texts, lambda x: list((x or "").encode()), 50)
 
 
+@pytest.mark.parametrize("ranges", [1, 3])
+def test_blocks_within_a_range_of_ids(docs, texts, ranges, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_RANGES", ranges)
+    blocked, _ = repeats.in_blocks(docs, "doc_id", "text", 2_000)
+    order = blocked.select("id", "block").orderBy("id").collect()
+    assert [r["block"] for r in order] == sorted(r["block"] for r in order) and len({r["block"] for r in order}) > 4
+    test_repeated_bytes(docs, texts, 2_000)
+
+
 def test_near_duplicates(docs, texts):
     got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     ids = {x: i for i, x in reversed(texts) if i is not None}
