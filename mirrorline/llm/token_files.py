@@ -153,26 +153,22 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     vocabulary = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     kind = id_type(vocabulary)
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encode = vocabulary_tokenizer(vocabulary).ids
-        return pa.array([np.append(np.frombuffer(encode(x or ""), "<u4"), 0).astype(kind).tobytes()
-                         for x in texts.to_pylist()], pa.binary())
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, lengths = TaskContext.get().partitionId(), [], []
+        number, documents, lengths = TaskContext.get().partitionId(), [], []
+        encode = vocabulary_tokenizer(vocabulary).ids
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
         with _new_file(f"{folder}/{number}.ids") as file:
             while first is not None:
-                for row in first.column("ids"):
-                    file.write(row.as_buffer())
-                    lengths.append(len(row.as_buffer()) // kind.itemsize)
-                ids.append(first.column("id").to_numpy())
+                for text in first.column("text").to_pylist():
+                    ids = np.append(np.frombuffer(encode(text or ""), "<u4"), 0).astype(kind)
+                    file.write(ids.tobytes())
+                    lengths.append(len(ids))
+                documents.append(first.column("id").to_numpy())
                 first = next(batches, None)
         with _new_file(f"{folder}/{number}.documents") as file:
-            file.write(np.concatenate(ids).astype("<i8").tobytes())
+            file.write(np.concatenate(documents).astype("<i8").tobytes())
         yield pa.RecordBatch.from_pydict({"shard": [number], "n_docs": [len(lengths)], "n_ids": [sum(lengths)],
                                           "lengths": [np.array(lengths, "<u8").tobytes()]})
 
@@ -185,9 +181,8 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
             yield batch.select(["shard", "base", "n_docs"])
 
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    tokens = written(docs.select(key.alias("id"), encoded(text_col).alias("ids")), "token-ids")  # ranges are sampled first
-    ordered = tokens.withColumn("tie", F.xxhash64("ids"))
-    ordered = ordered.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "ids")
+    ordered = (docs.select(key.alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("tie"))
+               .repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text"))
     shards = written(ordered.mapInArrow(write, "shard long, n_docs long, n_ids long, lengths binary"), "shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = shards.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(  # one row for each shard
