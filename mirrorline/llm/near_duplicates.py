@@ -15,7 +15,9 @@ from .repeats import span_hashes
 from .tables import fresh, written
 
 CHUNK = 4096  # n-grams that are compared at once
-SIGNATURE_TYPE = pa.struct([("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
+BAND_BLOCK = 2048  # members of a band whose sketches are compared in one task
+TASK_ROWS = 1 << 18  # rows of small bands that share a task
+SIGNATURE_TYPE = pa.struct([("node", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = 96) -> tuple[int, int]:
@@ -35,6 +37,16 @@ def choose_bands(similarity: float, recall: float, max_hashes: int = 96) -> tupl
     return choices[-1]
 
 
+def least_agreement(similarity: float, hashes: int, loss: float = 1e-4) -> int:
+    """In how many of their MinHashes two sets of the given similarity agree, but for a chance of ``loss``."""
+    below = 0.0
+    for agreed in range(hashes):
+        below += math.comb(hashes, agreed) * similarity ** agreed * (1 - similarity) ** (hashes - agreed)
+        if below > loss:
+            return agreed
+    return hashes
+
+
 def ngram_set(text: str | None, n: int) -> np.ndarray:
     """Sorted hashes of the distinct word n-grams; a shorter text is one n-gram, an empty one none."""
     joined = b" ".join((text or "").encode().split())
@@ -70,6 +82,54 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
 
 
+def alike_roots(sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each row, the first row it hangs together with through rows that agree in ``least`` columns.
+
+    Rows that are reached are not compared again, so a tight group costs one
+    pass over it.
+    """
+    roots, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left) > 1:
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            alike = np.count_nonzero(sketches[left] == sketches[reached.pop()], axis=1) >= least
+            roots[left[alike]] = root
+            reached.extend(left[alike])
+            left = left[~alike]
+    return roots
+
+
+def candidate_groups(nodes: DataFrame, bands: int, least: int) -> DataFrame:
+    """``node`` and ``component`` of the nodes to compare on their full sets.
+
+    Nodes are linked if they share one of their ``bands`` and their ``sketch``
+    agrees in at least ``least`` bytes. Without the sketches, a text that many
+    documents hold in part would tie them all together through bands that agree
+    by chance. A large band is compared in blocks, and small ones share tasks.
+    """
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.ceil(F.count("*") / BAND_BLOCK).cast("int").alias("blocks"),
+                                     F.count("*").alias("size")).where("size > 1").drop("size")
+    tasks = max(1, -(-nodes.count() * bands // TASK_ROWS))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    members = (keys.join(shared, "key").join(nodes.select("node", "sketch"), "node")
+               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select(F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod("key", F.lit(tasks))).alias("task"),
+                       F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "node", "sketch"))
+
+    def link(table: pa.Table) -> pa.Table:
+        node, key = table.column("node").to_numpy(), table.column("key").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+        order, root = np.argsort(key, kind="stable"), np.arange(len(node))
+        for band in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            root[band] = band[alike_roots(sketches[band], least)]
+        linked = node != node[root]
+        return pa.table({"a": node[linked], "b": node[root][linked]})
+
+    return connected_components(members.groupBy("task", "i", "j").applyInArrow(link, "a long, b long"), "candidates")
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each row, the first row it is connected with."""
     labels = np.arange(len(linked))
@@ -90,9 +150,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
     linked to this one, and ``class_id`` is the smallest id that links lead to.
 
     Documents with equal sets are one node with a count. Nodes that share a
-    MinHash band are candidates; the bands find a pair at the threshold with
-    probability ``recall``, and a more similar one more surely. Candidates that
-    hang together are compared on their full sets, in blocks of ``block_size``
+    MinHash band, and agree in nearly as many hashes as similar sets do, are
+    candidates; the bands find a pair at the threshold with probability
+    ``recall``, and a more similar one more surely. Candidates that hang
+    together are compared on their full sets, in blocks of ``block_size``
     nodes, so a large group is spread over tasks and gives counts, not pairs.
 
     Words stand between ASCII white space, unchanged. A text of fewer than ``n``
@@ -105,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
     factors = np.random.default_rng(5).integers(0, 1 << 63, bands * rows).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     mixers = factors[:rows] ^ np.uint64(0x5851F42D4C957F2D)
 
-    @F.arrow_udf("struct<node: long, bands: array<long>>")
+    @F.arrow_udf("struct<node: long, bands: array<long>, sketch: binary>")
     def signature(texts: pa.Array) -> pa.Array:
         found = []
         for text in texts.to_pylist():
@@ -115,19 +176,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
                 continue
             least = np.concatenate([(grams * f[:, None]).min(1) for f in np.split(factors, bands)]).reshape(bands, rows)
             keys = (least * mixers).sum(1, dtype=np.uint64) * np.uint64(2 * bands + 1) + np.arange(bands, dtype=np.uint64)
-            found.append({"node": node_of(grams), "bands": keys.view(np.int64)})
+            sketch = (least >> np.uint64(24)).astype(np.uint8).tobytes()
+            found.append({"node": node_of(grams), "bands": keys.view(np.int64), "sketch": sketch})
         return pa.array(found, SIGNATURE_TYPE)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = written(texts.select("id", signature("text").alias("s")).select("id", "s.node", "s.bands"), "signatures")
+    signed = written(texts.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"))
     nodes = written(nodes, "nodes")
 
-    keys = nodes.select("node", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    stars = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(stars, "candidates")
+    groups = candidate_groups(nodes, bands, least_agreement(similarity, bands * rows))
 
     # Each candidate meets every block of its group once: block i meets block j in task (i, j).
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
@@ -140,9 +200,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
                         "own", "node", "copies", "text"))
 
     def compare(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, about = [], {}
+        sets, about, across = [], {}, False
         for batch in tables:
             names = batch.schema.names
+            across = across or batch.column(names.index("i"))[0] != batch.column(names.index("j"))[0]
             for node, own, copies, text in zip(
                     *[batch.column(names.index(c)).to_pylist() for c in ("node", "own", "copies", "text")], strict=True):
                 if node in about:  # a repeated row is already counted as a copy
@@ -154,7 +215,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, n: int = 5,
         block, copies = np.array(list(about.values())).T
         linked = similar_pairs(sets, similarity)
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():  # pairs within a block are counted in that block's own task
+        if across:  # pairs within a block are counted in that block's own task
             linked &= block[:, None] != block
         near = np.flatnonzero(linked.any(1))
         found = np.array(list(about))

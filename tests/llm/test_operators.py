@@ -94,6 +94,35 @@ def test_near_duplicates(docs, texts):
     assert 64 in left and 65 not in left and left.count(5) == 1
 
 
+def test_near_duplicate_links_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BAND_BLOCK", 5)  # most bands take several blocks
+    pick, rows = random.Random(8), []
+    for _ in range(12):  # made-up versions of a text, from nearly equal to rather different ones
+        words = [f"w{i}" for i in pick.choices(range(5000), k=200)]
+        for changes in (0, 1, 1, 1, 2, 2, 2, 3, 3, 4, 8, 20):
+            own = words.copy()
+            for at in pick.sample(range(200), changes):
+                own[at] = f"x{pick.random()}"
+            rows.append(own)
+    grams = [{tuple(r[i:i + 5]) for i in range(196)} for r in rows]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["n_links"] for r in near_duplicates.near_duplicate_classes(docs, block_size=4).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.98 * sum(links) > 200
+
+
+def test_shared_boilerplate_makes_no_candidates(spark, monkeypatch):
+    pick, compared = random.Random(6), []
+    common = " ".join(f"c{i}" for i in range(100))
+    rows = [(i, f"{common} " + " ".join(f"w{n}" for n in pick.choices(range(10**6), k=100))) for i in range(600)]
+    groups = near_duplicates.candidate_groups
+    monkeypatch.setattr(near_duplicates, "candidate_groups", lambda *a: compared.append(groups(*a)) or compared[-1])
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame([*rows, (600, rows[0][1] + " more")],
+                                                                         "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("n_links > 0").collect()} == {0, 600}
+    assert compared[0].count() == 2
+
+
 def test_near_duplicates_with_one_id_on_two_texts(spark):
     pick = random.Random(2)
     a, b, x, y = (" ".join(f"w{i}" for i in pick.choices(range(300), k=100)) for _ in range(4))
