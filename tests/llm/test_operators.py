@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorline.llm import languages, licenses, near_duplicates, packing, pages, passages, repeated_bytes, repeats
+from mirrorline.llm import exact_search, languages, licenses, near_duplicates, packing, pages, passages, repeated_bytes, repeats
 from mirrorline.llm.components import connected_components
 from mirrorline.llm.exact_search import exact_top_k
 from mirrorline.llm.mixing import mix_sources
@@ -262,7 +262,10 @@ def vectors(spark):
     return points, spark.createDataFrame(rows, "vec_id long, embedding array<double>")
 
 
-def test_exact_top_k(vectors):
+@pytest.mark.parametrize("bins, block, query_group", [(16, 7, 4), (exact_search.BINS, exact_search.BLOCK, 1000)])
+def test_exact_top_k(vectors, monkeypatch, bins, block, query_group):
+    for name, size in {"BINS": bins, "BLOCK": block, "QUERY_BLOCK": 2, "QUERY_GROUP": query_group}.items():
+        monkeypatch.setattr(exact_search, name, size)
     points, table = vectors
     whole = np.floor(64 * points)
     got = [tuple(r) for r in exact_top_k(table, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()]

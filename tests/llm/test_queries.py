@@ -104,3 +104,25 @@ def test_license_notices(spark, folder, texts):
             len(words), len(places), min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
         assert set(filter(None, row["base_labels"].split(","))) <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
+
+
+def test_similar_and_best_embeddings(spark, tmp_path):
+    """Made-up vectors: repeated rows, a null, an empty, a zero, an infinite and a half-null one, and ties."""
+    pick = np.random.default_rng(3)
+    points = {i: pick.normal(size=6).round(1).tolist() for i in range(200)}
+    points |= {7: points[20], 8: points[20], 200: None, 201: [], 202: [0.0] * 6, 203: [float("inf")] * 6, 204: [None] + [1.0] * 5}
+    rows = [*points.items(), (40, points[40]), (11, points[11])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    usable = [(i, np.array(v)) for i, v in rows if i < 200]
+    exact, near = [], set()
+    for q in range(0, 200, 20):
+        whole = sorted((-int(np.floor(64 * v) @ np.floor(64 * np.array(points[q]))), i)
+                       for i, v in [*usable, (202, np.zeros(6))] if i != q)
+        exact += [(q, r + 1, i, -s) for r, (s, i) in enumerate(whole[:20])]
+        near |= {(q, i) for _, i in sorted((-float(v @ points[q]), i) for i, v in usable if i != q)[:20]}
+    best = queries.best_embeddings(spark, str(tmp_path))
+    assert best.columns == ["query_id", "rank", "vec_id", "score"]
+    assert sorted(tuple(r) for r in best.collect()) == exact
+    found = queries.similar_embeddings(spark, str(tmp_path)).collect()
+    assert len(found) == 200 and len({(r["query_id"], r["vec_id"]) for r in found} & near) >= 0.9 * len(near)
+    assert all(abs(r["score"] - np.array(points[r["vec_id"]]) @ points[r["query_id"]]) < 1e-9 for r in found)
