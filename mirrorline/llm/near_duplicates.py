@@ -127,7 +127,8 @@ def candidate_groups(nodes: DataFrame, bands: int, least: int) -> DataFrame:
         linked = node != node[root]
         return pa.table({"a": node[linked], "b": node[root][linked]})
 
-    return connected_components(members.groupBy("task", "i", "j").applyInArrow(link, "a long, b long"), "candidates")
+    alike = written(members.groupBy("task", "i", "j").applyInArrow(link, "a long, b long"), "alike")
+    return connected_components(alike, "candidates")
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
