@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import written
-from .vectors import BLOCK, QUERY_BLOCK, SLICES, dealt, first_k, highest, matrix, packed, usable_vectors
+from .vectors import BLOCK, QUERY_BLOCK, dealt, first_k, highest, matrix, packed, usable_vectors
 
 MATCH_SCHEMA = "query_id long, id long, score double"
 
@@ -89,18 +89,23 @@ def _compare(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
             row = {name: batch.column(name)[i].values for name in batch.schema.names if name.endswith(("ids", "vectors"))}
             queries, ids = row["query_ids"].to_numpy(), row["ids"].to_numpy()
             a, b = matrix(row["query_vectors"], queries), matrix(row["vectors"], ids)
-            scores = a @ b.T
-            scores[queries[:, None] == ids] = -np.inf
-            # The quick product rounds by position; what is near the k-th value is
-            # multiplied again in one fixed order, so equal vectors tie exactly.
-            slack = 1e-9 * (1 + np.abs(a).max() * np.abs(b).max() * a.shape[1])
-            at, which = np.nonzero((scores >= highest(scores, k)[:, None] - slack) & (scores > -np.inf))
-            exact = np.concatenate([(a[at[s:s + BLOCK]] * b[which[s:s + BLOCK]]).sum(1)
-                                    for s in range(0, len(at), BLOCK)] or [np.zeros(0)])
-            best = first_k(at, exact, ids[which], k)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(queries[at[best]]), pa.array(ids[which[best]]), pa.array(exact[best])],
-                ["query_id", "id", "score"])
+            for start in range(0, len(queries), QUERY_BLOCK):
+                yield _scored(queries[start:start + QUERY_BLOCK], a[start:start + QUERY_BLOCK], ids, b, k)
+
+
+def _scored(queries: np.ndarray, a: np.ndarray, ids: np.ndarray, b: np.ndarray, k: int) -> pa.RecordBatch:
+    scores = a @ b.T
+    scores[queries[:, None] == ids] = -np.inf
+    # The quick product rounds by position; what is near the k-th value is
+    # multiplied again in one fixed order, so equal vectors tie exactly.
+    slack = 1e-9 * (1 + np.abs(a).max() * np.abs(b).max() * a.shape[1])
+    at, which = np.nonzero((scores >= highest(scores, k)[:, None] - slack) & (scores > -np.inf))
+    exact = np.concatenate([(a[at[s:s + BLOCK]] * b[which[s:s + BLOCK]]).sum(1)
+                            for s in range(0, len(at), BLOCK)] or [np.zeros(0)])
+    best = first_k(at, exact, ids[which], k)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(queries[at[best]]), pa.array(ids[which[best]]), pa.array(exact[best])],
+        ["query_id", "id", "score"])
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -108,6 +113,22 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _sampled(rows: DataFrame, table_rows: int, size: int) -> list[np.ndarray]:
+    """The vectors of the ``size`` rows whose ids have the lowest hashes (all, if fewer).
+
+    Every task sends its own lowest rows to the driver, so rows that are hardly
+    among them stay behind, and what is sent does not grow with the table.
+    """
+    place = F.xxhash64("id")
+
+    def first(some: DataFrame) -> list[np.ndarray]:
+        return some.orderBy(place, "id").limit(size).select("v").toPandas()["v"].to_list()
+
+    share = 2 * size / max(1, table_rows)
+    found = first(rows.where(place < int((share - 0.5) * 2 ** 64))) if share < 1 else []
+    return found if len(found) == size else first(rows)
+
+
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95,
                        sample_size: int = 20_000, calibration_queries: int = 200, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
@@ -126,11 +147,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
     rows are candidates of their own, but one query.
     """
     rows = usable_vectors(table, id_col, vector_col).where(F.exists("v", lambda x: x != 0))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("v").toPandas()["v"]
-    if not len(sample):
+    sample = _sampled(rows, table.count(), sample_size)
+    if not sample:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col),
                            F.lit(0.0).alias("score")).limit(0)
-    root, leaves = fit_tree(np.stack(sample.to_list()))
+    root, leaves = fit_tree(np.stack(sample))
 
     @F.arrow_udf("int")
     def leaf_of(vectors: pa.Array) -> pa.Array:
@@ -138,10 +159,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
 
     indexed = written(rows.withColumn("leaf", leaf_of("v")), "indexed")
     sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
-    parts = F.element_at(F.create_map(*[F.lit(x) for leaf, n in sizes.items() for x in (leaf, -(-n // BLOCK))]), F.col("leaf"))
+
+    def pieces(most: int) -> Column:
+        """How many pieces of ``most`` rows the leaf makes."""
+        return F.element_at(F.create_map(*[F.lit(x) for leaf, n in sizes.items() for x in (leaf, -(-n // most))]), F.col("leaf"))
+
     # A crowded leaf is several blocks of candidates.
-    candidates = written(packed(indexed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")), "leaf", "part"),
-                         "candidates")
+    part = F.pmod(F.xxhash64("id"), pieces(BLOCK)).cast("int")
+    candidates = written(packed(indexed.withColumn("part", part), "leaf", "part"), "candidates")
     chosen = table.where(is_query).select(F.col(id_col).cast("long").alias("id")).distinct()
     queries = written(indexed.join(chosen, "id", "left_semi").groupBy("id").agg(
         F.first("v").alias("v"), F.count("*").alias("copies")), "queries")
@@ -161,11 +186,17 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
         return pa.array([best_bins(root, q, visits, sizes, k + own) for q, own in
                          zip(matrix(vectors.flatten(), vectors), copies.to_pylist(), strict=True)], pa.list_(pa.int32()))
 
-    # Queries that visit a leaf meet its candidates in blocks.
-    visiting = queries.select("id", "v", F.explode(visited("v", "copies")).alias("leaf"))
-    blocks = packed(visiting.withColumn("query_block", dealt(sum(sizes.values()) // 20, QUERY_BLOCK)),
-                    "leaf", "query_block").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
-    meetings = candidates.join(blocks, "leaf").repartition("query_block", F.pmod("leaf", F.lit(SLICES)))
+    # Queries go to the leaves they visit, where they meet the candidates in blocks, so
+    # that what is moved grows as the table does. A leaf far above the average size is
+    # shared by several tasks. Both sides are larger than Spark estimates, so neither
+    # may be sent through the driver.
+    shares = pieces(max(BLOCK, 2 * sum(sizes.values()) // len(sizes)))
+    visiting = queries.select("id", "v", F.explode(visited("v", "copies")).alias("leaf")).select(
+        "*", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    blocks = packed(visiting.withColumn("query_block", dealt(queries.count() * visits // leaves, QUERY_BLOCK))
+                    .repartition("leaf", "share"), "leaf", "share", "query_block").withColumnsRenamed(
+        {"ids": "query_ids", "vectors": "query_vectors"})
+    meetings = candidates.withColumn("share", F.pmod("part", shares)).join(blocks.hint("merge"), ["leaf", "share"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep only each query's best of all blocks that the task has seen."""
@@ -174,6 +205,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, recall:
             kept = pa.concat_tables([x for x in (kept, pa.Table.from_batches([batch])) if x is not None])
             if len(kept) > 500_000:
                 kept = _best(kept, k)
+                if len(kept) > 250_000:
+                    yield from kept.combine_chunks().to_batches()
+                    kept = None
         if kept is not None:
             yield from _best(kept, k).combine_chunks().to_batches()
 

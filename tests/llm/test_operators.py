@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorline.llm import exact_search, languages, licenses, near_duplicates, packing, pages, passages, repeated_bytes, repeats
+from mirrorline.llm import exact_search, languages, licenses, near_duplicates, neighbours, packing, pages, passages, repeated_bytes, repeats
 from mirrorline.llm.components import connected_components
 from mirrorline.llm.exact_search import exact_top_k
 from mirrorline.llm.mixing import mix_sources
@@ -287,6 +287,19 @@ def test_nearest_neighbours(vectors):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_neighbour_search_sends_neither_side_through_the_driver(vectors):
+    _, table = vectors
+    plan = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_tree_sample_is_the_same_whether_or_not_most_rows_stay_behind(spark):
+    rows = spark.range(2000).select("id", F.array(F.col("id").cast("double")).alias("v"))
+    whole = [list(v) for v in neighbours._sampled(rows, 100, 100)]
+    assert len(whole) == 100 and [list(v) for v in neighbours._sampled(rows, 2000, 100)] == whole
+    assert len(neighbours._sampled(rows.limit(30), 10 ** 6, 100)) == 30
+
+
 def test_a_query_in_a_small_outlying_cluster_finds_k_neighbours(spark):
     rows = [(i, [1.0, 2.0] if i < 150 else [-2.0, -1.0]) for i in range(165)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
