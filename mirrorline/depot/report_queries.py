@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.positions import in_range
-from ..operators.history import change_rows, replay
+from ..operators.history import change_rows
+from ..operators.latest import latest_by_position
 from ..operators.merge import merge_changes
 from ..session import new_work_dir
 from ..sources import store
@@ -44,9 +45,14 @@ def parcel_report(t: SourceTables, upper: bytes | None = None, only: DataFrame |
     def wanted(df: DataFrame) -> DataFrame:
         return df if only is None else df.join(only, PARCEL_KEYS, "left_semi")
 
-    parcels = replay(wanted(t.parcels.select("parcel_id", "status", "dest_country")), wanted(t.parcel_log),
-                     PARCEL_KEYS, upper=upper)
-    stops = replay(wanted(t.parcel_stops.select(*STOP_KEYS, "hub_code")), wanted(t.stop_log), STOP_KEYS, upper=upper)
+    def current(snapshot: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
+        # The log is reduced before it is joined: a parcel with a large share of
+        # all changes would otherwise bring them all to one task.
+        changes = change_rows(log).where(in_range("lsn", None, upper)).select(*snapshot.columns, "lsn", "seq", "op")
+        return merge_changes(wanted(snapshot), wanted(latest_by_position(changes, keys)), keys)
+
+    parcels = current(t.parcels.select("parcel_id", "status", "dest_country"), t.parcel_log, PARCEL_KEYS)
+    stops = current(t.parcel_stops.select(*STOP_KEYS, "hub_code"), t.stop_log, STOP_KEYS)
     last = stops.groupBy("parcel_id").agg(F.count("*").alias("n"), F.max(F.struct("stop_no", "hub_code")).alias("last"))
     return parcels.join(last, PARCEL_KEYS, "left").select(
         "parcel_id", "status", "dest_country", F.coalesce("n", F.lit(0)).alias("stop_count"),

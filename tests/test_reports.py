@@ -32,3 +32,19 @@ def test_versions_give_the_replica_at_every_position(spark):
         expected = replay(source, log, ["Id"], upper=bytes(sc.pos(n)))
         assert sorted(held.select(source.columns).collect()) == sorted(expected.collect())
     versions.unpersist()
+
+
+def test_change_logs_are_reduced_before_they_are_joined(spark, sf001):
+    t = tables(spark, sf001)
+    plan = parcel_report(t, only=t.parcel_log.select("parcel_id").distinct())._jdf.queryExecution().optimizedPlan()
+    above: list[tuple[int, str]] = []  # the steps that the present line feeds, with their depths
+    joins = 0
+    for line in plan.toString().splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        above = [(d, s) for d, s in above if d < depth]
+        if "LeftSemi" in step:
+            joins += 1
+            assert not any(s.startswith("Window") for _, s in above)
+        above.append((depth, step))
+    assert joins
