@@ -27,6 +27,15 @@ def test_batched_replay_is_independent_of_batch_size(spark, tmp_path):
         assert bytes(marks[0]["last_lsn_synced"]) == bytes(sc.pos(4))
 
 
+def test_batched_replay_writes_the_replica_once_for_all_rounds(spark, tmp_path):
+    replica, checkpoint, finished = str(tmp_path / "replica"), str(tmp_path / "checkpoint"), []
+    store.write_version(sc.source(spark), replica)
+    for _ in range(2):  # the second call finds nothing left to do
+        batched_replay(spark, sc.change_log(spark), ["Id"], replica, checkpoint, 1, finished.append)
+        assert finished == [1, 2, 3, 4]
+        assert store.committed_versions(spark, replica) == [1, 2]
+
+
 def test_run_events_start_and_finish_in_one_pass(spark):
     control = spark.createDataFrame([
         ("db", "a", bytearray(sc.pos(1)), "d.a", 1, T0, T0),      # idle: claimed by 'start'
