@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.positions import from_hex_text, to_hex_text
+from ..functions.positions import from_hex_text, in_range, to_hex_text
 from ..functions.timestamps import format_timestamps as _format_timestamps
 from ..operators import history, merge, quality
 from ..operators.conform import conform_to_catalog
@@ -456,8 +456,11 @@ def compat_merge_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     deletes of unknown keys inserted) instead of the default way: 'extra'
     rows only the compatibility merge keeps, 'missing' and 'changed' rows."""
     t = tables(spark, base_dir)
-    compat_latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
+    latest = _latest(_parcel_range(t, include_lower=True), PARCEL_KEYS)
+    compat_latest = store.replace_table(latest, os.path.join(new_work_dir(spark, "compat-changes"), "latest"))
+    # A key's last change after the checkpoint is also its last one from the checkpoint on.
+    default_latest = compat_latest.where(in_range("lsn", main_checkpoint(t), None))
     affected = t.parcels.join(compat_latest.select(*PARCEL_KEYS), PARCEL_KEYS, "left_semi")  # no other row can differ
-    default = merge.merge_changes(affected, _parcel_latest_in_range(t), PARCEL_KEYS)
+    default = merge.merge_changes(affected, default_latest, PARCEL_KEYS)
     compat = merge.merge_changes(affected, compat_latest, PARCEL_KEYS, unmatched_delete="insert")
     return history.reconcile(default, compat, PARCEL_KEYS).drop("changed_columns")

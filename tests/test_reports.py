@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from mirrorline.depot import main_checkpoint, tables
+from mirrorline.depot.change_queries import compat_merge_differences
 from mirrorline.depot.report_queries import parcel_report, refresh_report
 from mirrorline.operators.history import replay, version_history
 from mirrorline.sources import store
@@ -48,3 +49,8 @@ def test_change_logs_are_reduced_before_they_are_joined(spark, sf001):
             assert not any(s.startswith("Window") for _, s in above)
         above.append((depth, step))
     assert joins
+
+
+def test_merge_comparison_reads_the_change_log_once(spark, sf001):
+    found = compat_merge_differences(spark, sf001)
+    assert found.count() and not [f for f in found.inputFiles() if "parcel_log" in f]
