@@ -16,11 +16,12 @@ from mirrorline.llm.near_duplicates import without_near_duplicates
 from mirrorline.llm.packing import pack_sequences, tokenized_pieces
 from mirrorline.llm.passages import remove_repeated_passages
 from mirrorline.llm.queries import mixing_weights, with_domain
-from mirrorline.llm.tables import fresh, read_table, written
+from mirrorline.llm.tables import fresh, read_table, text_batches, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; texts without any language are rejected."""
+    text_batches(spark)
     model = train_language_model(docs)
     labelled = docs.withColumn("lang", language_of("text", model)["lang"])
     return labelled.where(F.col("lang") != UNDETERMINED).select(docs.columns)
@@ -28,11 +29,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    text_batches(spark)
     return without_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of nothing else goes."""
+    text_batches(spark)
     name = fresh(docs.columns, "passages")
     found = remove_repeated_passages(docs, result_col=name)
     cut = F.size(f"{name}.removed") > 0
@@ -54,6 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
+    text_batches(spark)
     return pack_sequences(tokenized_pieces(docs))
 
 

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from mirrorline.llm.tables import BATCH_ROWS
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, domain string, epoch string, "
           "passages string, once string, leaf string, kept_id string")
@@ -61,3 +63,21 @@ def test_pipeline_packs_every_sequence_without_gaps(spark, documents):
     packed = corpus_pipeline.run(spark, documents)
     fill = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert packed.count() > 0 and fill.where("n <> end OR n > 2048").count() == 0
+
+
+@pytest.mark.parametrize("stage", ["language ID", "n-gram Jaccard join", "substring dedup", "best-fit packing"])
+def test_texts_reach_python_in_small_batches(spark, documents, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    own = spark.conf.get(BATCH_ROWS, None)
+    docs = spark.read.parquet(f"{documents}/documents.parquet").limit(0)
+    rows = spark.range(0, 3000, 1, 1)
+    try:
+        for setting, most in ((None, 500), ("2000", 2000)):
+            spark.conf.unset(BATCH_ROWS) if setting is None else spark.conf.set(BATCH_ROWS, setting)
+            dict(corpus_pipeline.STAGES)[stage](spark, docs, documents)
+            assert max(r["n"] for r in rows.mapInArrow(sizes, "n long").collect()) == most
+    finally:
+        spark.conf.unset(BATCH_ROWS) if own is None else spark.conf.set(BATCH_ROWS, own)
