@@ -24,62 +24,63 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from .tables import written
-from .tokens import END_OF_TEXT, SPLIT_PATTERN
+from .tokens import END_OF_TEXT
 
 NO_ID = -(1 << 63)  # stands for a document without id
 REMEMBERED = 400_000
-#: How the vocabulary cuts ASCII text before merging bytes.
-ASCII_WORD = re.compile(SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", r"\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]")
-                        .replace(r"\p{N}", "[0-9]"), re.ASCII)
-#: A line feed with a word right after it.
-LINE_BREAK = re.compile(r"\n(?=\S)")
-#: A blank between other white space (or at the end) belongs to a longer run, so cutting there changes ids.
-BLANK_IN_RUN = re.compile(r"\s (?:\s|$)")
+LONGEST = 64  # characters of a remembered word
+
+#: A character outside the Latin, Greek and Cyrillic scripts and common punctuation.
+OTHER_SCRIPT = re.compile("[^\0-\u052f\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
+_SPACE, _NUMBER = r"\t-\r \x85\xa0", r"\d\xb2\xb3\xb9\xbc-\xbe"
+#: How the vocabulary cuts a text without such characters before merging bytes.
+WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W_{_NUMBER}]+| ?[{_NUMBER}]+| ?(?:[^\w{_SPACE}]|_)+"
+                  rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: The vocabulary writes bytes that are no visible Latin-1 character as the characters from 256 on.
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class WordIds(dict[str, bytes]):
+    """The ids of words, four bytes each. About ``REMEMBERED`` words are kept, and none over ``LONGEST``."""
+
+    def __init__(self, model: Model):
+        super().__init__()
+        self.tokenize = model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.tokenize(word.encode().decode("latin-1").translate(BYTE_NAMES))
+        ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
 
 
 class VocabularyTokenizer:
-    """The ``tokenizers`` library with a memory of about ``REMEMBERED`` words.
+    """The ``tokenizers`` library with a memory of words.
 
-    No token goes on from a word into white space, and of white space before a
-    word the last character stands alone unless it is a blank. So a text's ids are
-    those of its lines with a line feed's between them, and a line's ids are those
-    of its words, each with the blank before it. In ASCII text, words are cut as
-    the vocabulary itself does, so that punctuation makes no new ones.
+    The vocabulary cuts a text into words and merges the bytes of each word apart,
+    so a text's ids are those of its words.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self.known = WordIds(self.tokenizer.model)
 
     def ids(self, text: str) -> bytes:
         """The text's ids, four bytes each."""
         if END_OF_TEXT in text:
-            return self._encode([text])[0]
-        parts: list[str] = []
-        for number, line in enumerate(LINE_BREAK.split(text)):
-            if number:
-                parts.append("\n")
-            if line.isascii():
-                parts += ASCII_WORD.findall(line)
-            elif BLANK_IN_RUN.search(line):
-                parts.append(line)
-            else:
-                first, *words = line.split(" ")
-                parts.append(first)
-                parts += [" " + word for word in words]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [part for part in set(parts) if part not in known]
-        known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[part] for part in parts])
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if text.isascii() or not OTHER_SCRIPT.search(text):
+            words = WORD.findall(text)
+        else:
+            words = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @cache

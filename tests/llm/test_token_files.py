@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from mirrorline.llm.token_files import Shard, read_token_files, write_token_files
+from mirrorline.llm import token_files
+from mirrorline.llm.token_files import OTHER_SCRIPT, Shard, VocabularyTokenizer, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, id string, ids string, tie int"
 
@@ -47,3 +48,24 @@ def test_round_trip(spark, rows, tmp_path):
 def test_empty_table(spark, tmp_path):
     shards = write_token_files(spark.createDataFrame([], SCHEMA), str(tmp_path))
     assert read_token_files(shards, str(tmp_path)).count() == 0
+
+
+@pytest.fixture
+def tokenizer():
+    return VocabularyTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_words_are_remembered_without_their_punctuation(tokenizer, monkeypatch):
+    tokenizer.ids("été, été. (été)\nété!")
+    assert set(tokenizer.known) == {"été", ",", " été", ".", " (", ")", "\n", "!"}
+    monkeypatch.setattr(token_files, "REMEMBERED", 10)
+    tokenizer.ids(" ".join(map(str, range(100))) + "x" * 1000)
+    assert len(tokenizer.known) <= 10 and max(map(len, tokenizer.known)) <= token_files.LONGEST
+
+
+def test_every_common_character_is_cut_as_published(tokenizer):
+    common = [c for c in map(chr, range(0x3000)) if not OTHER_SCRIPT.search(c)]
+    texts = [f"a{c}b 1{c}2 .{c}. {c} {c}{c}x\n{c}" for c in common] + ["日本 語、x  y", "x \u3000 y", "ꙮ 1½ é"]
+    for text in texts:
+        ids = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == ids
