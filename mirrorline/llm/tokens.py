@@ -4,27 +4,19 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import cache
 
-import numpy as np
 import tiktoken
 
 #: How the byte-level vocabulary cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-REMEMBERED = 100_000
-
-#: A blank between other white space (or at the end) belongs to a longer run, so cutting there changes ids.
-_BLANK_IN_RUN = re.compile(r"\s (?:\s|$)")
 
 
 class WordTokenizer:
-    """Byte-level BPE that remembers the ids of words it has seen.
+    """Byte-level BPE, which cuts a text into words and merges the bytes of each.
 
-    No token spans a blank that follows a letter, so a text's ids are those of
-    its blank-separated words, each with the blank before it. At most
-    ``REMEMBERED`` words are kept.
+    It keeps nothing of the texts, so its size is that of the vocabulary.
     """
 
     def __init__(self, ranks_path: str):
@@ -32,27 +24,10 @@ class WordTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        if END_OF_TEXT in text:
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """The text's ids, four bytes each; :data:`END_OF_TEXT` in it is one id."""
-        if END_OF_TEXT in text or _BLANK_IN_RUN.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self._encode(first) + b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = self._encode(" " + word)
-            return self._encode(first) + b"".join([known[w] for w in words])
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @cache

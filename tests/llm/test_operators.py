@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -161,6 +162,18 @@ def test_word_tokenizer_equals_the_published_one():
         assert np.frombuffer(word_tokenizer(folder).ids(text), "<u4").tolist() == ids
 
 
+def test_word_tokenizer_keeps_nothing_of_the_texts():
+    tokenizer = word_tokenizer(os.environ["TOKENIZER_DIR"])
+    tokenizer.ids("first")
+    tracemalloc.start()
+    try:
+        for i in range(100):
+            tokenizer.ids(" ".join(f"new{i}x{j}" for j in range(200)))
+        assert tracemalloc.get_traced_memory()[0] < 200_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_mixing_moves_shortages_to_siblings_first(spark):
     rows = [(i, "x " * 9 + "x", lang, source, "") for i, (lang, source) in enumerate(
         [("a", "small")] * 10 + [("a", "large")] * 90 + [("b", "only")] * 100 + [(None, "odd")] * 4)]
